@@ -19,10 +19,18 @@ def movie_tags(tags: DataFrame, sep: str = "|") -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("tag")), sep).alias("tags")))
 
 
+def version_key(*cols: str) -> "F.Column":
+    """Sort key of a row's text fields: byte order of the fields, NULL before every string."""
+    return F.concat_ws("\x01", *[F.coalesce(F.concat(F.lit("1"), F.col(c)), F.lit("0")) for c in cols])
+
+
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
-    """One catalog row per mid; when copies differ, the smallest by the nine fields is kept."""
-    fields = F.min(F.struct(*MOVIE_FIELDS)).alias("f")
-    return movies.groupBy("mid").agg(fields).select("mid", *[F.col("f")[c].alias(c) for c in MOVIE_FIELDS])
+    """One catalog row per mid; when its copies differ, the one with the smallest version key.
+
+    ``min_by`` is a partial aggregate, so repeated ids are reduced before the shuffle.
+    """
+    chosen = F.min_by(F.struct(*MOVIE_FIELDS), version_key(*MOVIE_FIELDS)).alias("f")
+    return movies.groupBy("mid").agg(chosen).select("mid", *[F.col("f")[c].alias(c) for c in MOVIE_FIELDS])
 
 
 def search_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
