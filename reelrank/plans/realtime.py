@@ -18,7 +18,7 @@ _DEC = (r"(regexp_full_match({f}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0
 _MARKER = ev.RATING_MARKER
 
 
-def _valid_events_sql(source: str) -> str:
+def valid_events_sql(source: str) -> str:
     ok = ("len(f) >= 4 AND " + _INT.format(f="f[1]") + " AND " + _INT.format(f="f[2]") + " AND "
           + _DEC.format(f="f[3]") + " AND " + _INT.format(f="f[4]"))
     return (f"SELECT event_seq, arrived_at, CAST(f[1] AS BIGINT) AS uid, CAST(f[2] AS BIGINT) AS mid, "
@@ -27,13 +27,13 @@ def _valid_events_sql(source: str) -> str:
             f"FROM {source}) WHERE coalesce({ok}, false)")
 
 
-_PAYLOADS_SQL = (
+PAYLOADS_SQL = (
     f"SELECT log_id, logged_at, payload FROM (SELECT log_id, logged_at, "
     f"regexp_replace(split_part(line, '{_MARKER}', 2), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS payload "
     f"FROM app_log WHERE contains(line, '{_MARKER}')) WHERE length(payload) > 0")
 
 
-def _history_sql(n: int) -> str:
+def history_sql(n: int) -> str:
     ok = "len(f) >= 2 AND " + _INT.format(f="f[1]") + " AND " + _DEC.format(f="f[2]")
     return (
         "SELECT uid, pos, mid, score FROM (SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY i) AS pos, "
@@ -43,22 +43,22 @@ def _history_sql(n: int) -> str:
         f"WHERE coalesce({ok}, false)) WHERE pos <= {n}")
 
 
-_NEIGHBOURS = ("SELECT s.mid, u.e.mid AS neighbor, max(u.e.r) AS r FROM movie_sims s, unnest(s.recs) AS u(e) "
+NEIGHBOURS_SQL = ("SELECT s.mid, u.e.mid AS neighbor, max(u.e.r) AS r FROM movie_sims s, unnest(s.recs) AS u(e) "
                "GROUP BY ALL")
-_LOOKUP = ("SELECT s.mid AS c, u.e.mid AS h, max(u.e.r) AS sim FROM movie_sims s, unnest(s.recs) AS u(e) "
+LOOKUP_SQL = ("SELECT s.mid AS c, u.e.mid AS h, max(u.e.r) AS sim FROM movie_sims s, unnest(s.recs) AS u(e) "
            "WHERE NOT isnan(u.e.r) GROUP BY ALL HAVING max(u.e.r) > 0.6")
 _TRIGGERS = ("SELECT uid, mid, event_seq, timestamp FROM (SELECT *, row_number() OVER (PARTITION BY uid "
              "ORDER BY timestamp DESC, event_seq DESC) AS rn FROM ev) WHERE rn = 1")
-_EMPTY_RECS = "CAST([] AS STRUCT(mid BIGINT, r DOUBLE)[])"
+EMPTY_RECS_SQL = "CAST([] AS STRUCT(mid BIGINT, r DOUBLE)[])"
 
 
-def _candidates_sql(seen: str, n: int = 20, exists: str = "NOT EXISTS") -> str:
+def candidates_sql(seen: str, n: int = 20, exists: str = "NOT EXISTS") -> str:
     return (f"SELECT uid, rank, c, r FROM (SELECT t.uid, row_number() OVER (PARTITION BY t.uid ORDER BY nb.r DESC, "
             f"nb.neighbor) AS rank, nb.neighbor AS c, nb.r FROM trig t JOIN nb ON nb.mid = t.mid WHERE {exists} "
             f"(SELECT 1 FROM {seen} x WHERE x.uid = t.uid AND x.mid = nb.neighbor)) WHERE rank <= {n}")
 
 
-def _scores_sql(adjust: bool = True) -> str:
+def scores_sql(adjust: bool = True) -> str:
     score = "base + log2(greatest(up, 1)) - log2(greatest(down, 1))" if adjust else "base"
     return (f"SELECT uid, c AS mid, {score} AS score, CAST(up AS INTEGER) AS up, CAST(down AS INTEGER) AS down "
             "FROM (SELECT cr.uid, cr.c, avg(lk.sim * h.score) AS base, count(*) FILTER (WHERE h.score > 3) AS up, "
@@ -66,9 +66,9 @@ def _scores_sql(adjust: bool = True) -> str:
             "JOIN lk ON lk.c = cr.c AND lk.h = h.mid GROUP BY cr.uid, cr.c)")
 
 
-EXTRACT_RATING_PAYLOADS_SQL = _PAYLOADS_SQL
-PARSE_RATING_EVENTS_SQL = _valid_events_sql("rating_events")
-RECENT_RATINGS_SQL = _history_sql(20)
+EXTRACT_RATINGPAYLOADS_SQL = PAYLOADS_SQL
+PARSE_RATING_EVENTS_SQL = valid_events_sql("rating_events")
+RECENT_RATINGS_SQL = history_sql(20)
 SEED_USER_HISTORY_SQL = """
 SELECT uid, CAST(pos AS INTEGER) AS pos, mid, score FROM (
   SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, mid, score) AS pos, mid, score
@@ -77,61 +77,34 @@ SELECT uid, CAST(pos AS INTEGER) AS pos, mid, score FROM (
 NEIGHBOR_EDGES_SQL = ("SELECT s.mid, u.e.mid AS neighbor, u.e.r AS sim FROM movie_sims s, unnest(s.recs) AS u(e) "
                       "WHERE u.e.r > 0.6 AND NOT isnan(u.e.r)")
 SIMILAR_CANDIDATES_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({_NEIGHBOURS}), "
-    f"cr AS ({_candidates_sql('ratings')}) SELECT uid, CAST(rank AS INTEGER) AS rank, c AS mid, r AS sim FROM cr")
+    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({NEIGHBOURS_SQL}), "
+    f"cr AS ({candidates_sql('ratings')}) SELECT uid, CAST(rank AS INTEGER) AS rank, c AS mid, r AS sim FROM cr")
 CANDIDATE_SCORES_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({_NEIGHBOURS}), lk AS ({_LOOKUP}), "
-    f"cr AS ({_candidates_sql('ratings')}), h AS ({_history_sql(20)}) {_scores_sql()}")
+    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({NEIGHBOURS_SQL}), lk AS ({LOOKUP_SQL}), "
+    f"cr AS ({candidates_sql('ratings')}), h AS ({history_sql(20)}) {scores_sql()}")
 CANDIDATE_SCORES_AS_WRITTEN_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({_NEIGHBOURS}), lk AS ({_LOOKUP}), "
-    f"cr AS ({_candidates_sql('ratings', exists='EXISTS')}), h AS ({_history_sql(21)}) {_scores_sql(False)}")
+    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), trig AS ({_TRIGGERS}), nb AS ({NEIGHBOURS_SQL}), lk AS ({LOOKUP_SQL}), "
+    f"cr AS ({candidates_sql('ratings', exists='EXISTS')}), h AS ({history_sql(21)}) {scores_sql(False)}")
 
 
-def _replay_sql(events_sql: str) -> str:
+def replay_sql(events_sql: str) -> str:
     """Final per-user lists after all events update history and the seen set."""
     return (
-        f"WITH ev AS ({events_sql}), trig AS ({_TRIGGERS}), nb AS ({_NEIGHBOURS}), lk AS ({_LOOKUP}), "
-        f"hist AS ({_history_sql(20)}), "
+        f"WITH ev AS ({events_sql}), trig AS ({_TRIGGERS}), nb AS ({NEIGHBOURS_SQL}), lk AS ({LOOKUP_SQL}), "
+        f"hist AS ({history_sql(20)}), "
         "hu AS (SELECT uid, mid, score, 0 AS src, -timestamp AS k1, -event_seq AS k2 FROM ev UNION ALL "
         "SELECT uid, mid, score, 1, pos, 0 FROM hist), "
         "h AS (SELECT uid, mid, score FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY src, k1, k2) "
         "AS rn FROM hu) WHERE rn <= 20), "
         "seen AS (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM ev), "
-        f"cr AS ({_candidates_sql('seen')}), sc AS ({_scores_sql()}) "
+        f"cr AS ({candidates_sql('seen')}), sc AS ({scores_sql()}) "
         "SELECT t.uid, coalesce((SELECT list({'mid': sc.mid, 'r': sc.score} ORDER BY sc.score DESC, sc.mid) "
-        f"FROM sc WHERE sc.uid = t.uid), {_EMPTY_RECS}) AS recs FROM trig t")
-
-
-STREAM_RECOMMENDATIONS_SQL = _replay_sql(PARSE_RATING_EVENTS_SQL)
-LOG_TO_STREAM_RECS_SQL = _replay_sql(_valid_events_sql(
-    f"(SELECT log_id AS event_seq, logged_at AS arrived_at, payload FROM ({_PAYLOADS_SQL}))"))
-
-STREAM_RECOMMENDATIONS_ARRIVAL_ORDER_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), "
-    "trig AS (SELECT uid, mid, event_seq FROM (SELECT *, row_number() OVER (PARTITION BY uid "
-    "ORDER BY arrived_at DESC, event_seq DESC) AS rn FROM ev) WHERE rn = 1), "
-    f"nb AS ({_NEIGHBOURS}), lk AS ({_LOOKUP}), h AS ({_history_sql(20)}), "
-    f"cr AS ({_candidates_sql('ratings')}), sc AS ({_scores_sql()}) "
-    "SELECT t.uid, coalesce((SELECT list({'mid': sc.mid, 'r': sc.score} ORDER BY sc.score DESC, sc.mid) "
-    f"FROM sc WHERE sc.uid = t.uid), {_EMPTY_RECS}) AS recs FROM trig t")
-
-STREAM_USER_HISTORY_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), hist AS ({_history_sql(1000000)}), "
-    "hu AS (SELECT uid, mid, score, 0 AS src, -timestamp AS k1, -event_seq AS k2 FROM ev UNION ALL "
-    "SELECT uid, mid, score, 1, pos, 0 FROM hist) "
-    "SELECT uid, CAST(pos AS INTEGER) AS pos, mid, score FROM (SELECT uid, row_number() OVER (PARTITION BY uid "
-    "ORDER BY src, k1, k2) AS pos, mid, score FROM hu) WHERE pos <= 20")
-
-STREAM_SEEN_PAIRS_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), a AS (SELECT DISTINCT uid, mid FROM ratings), "
-    "b AS (SELECT DISTINCT uid, mid FROM ev) "
-    "SELECT coalesce(a.uid, b.uid) AS uid, coalesce(a.mid, b.mid) AS mid, "
-    "CASE WHEN b.uid IS NULL THEN 'stored' WHEN a.uid IS NULL THEN 'stream' ELSE 'both' END AS source "
-    "FROM a FULL JOIN b ON a.uid = b.uid AND a.mid = b.mid")
+        f"FROM sc WHERE sc.uid = t.uid), {EMPTY_RECS_SQL}) AS recs FROM trig t")
+
 
 PER_EVENT_RECOMMENDATIONS_SQL = (
-    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), nb AS ({_NEIGHBOURS}), lk AS ({_LOOKUP}), "
-    f"hist AS ({_history_sql(20)}), "
+    f"WITH ev AS ({PARSE_RATING_EVENTS_SQL}), nb AS ({NEIGHBOURS_SQL}), lk AS ({LOOKUP_SQL}), "
+    f"hist AS ({history_sql(20)}), "
     "hu AS (SELECT e.event_seq AS k, e2.mid, e2.score, 0 AS src, -e2.timestamp AS k1, -e2.event_seq AS k2 "
     "FROM ev e JOIN ev e2 ON e.uid = e2.uid AND (e2.timestamp < e.timestamp OR "
     "(e2.timestamp = e.timestamp AND e2.event_seq <= e.event_seq)) UNION ALL "
@@ -148,7 +121,7 @@ PER_EVENT_RECOMMENDATIONS_SQL = (
     "- log2(greatest(count(*) FILTER (WHERE NOT h.score > 3), 1)) AS score FROM cr JOIN h ON cr.k = h.k "
     "JOIN lk ON lk.c = cr.c AND lk.h = h.mid GROUP BY cr.k, cr.c) "
     "SELECT e.event_seq, e.uid, coalesce((SELECT list({'mid': sc.mid, 'r': sc.score} ORDER BY sc.score DESC, sc.mid) "
-    f"FROM sc WHERE sc.k = e.event_seq), {_EMPTY_RECS}) AS recs FROM ev e")
+    f"FROM sc WHERE sc.k = e.event_seq), {EMPTY_RECS_SQL}) AS recs FROM ev e")
 
 
 # ---- jobs ----------------------------------------------------------------------------------

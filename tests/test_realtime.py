@@ -1,6 +1,7 @@
 import pytest
 
 from reelrank.plans import realtime as rp
+from reelrank.plans import streams as sp
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -12,7 +13,7 @@ CASES = [
     ("similar_candidates", rp.similar_candidates, rp.SIMILAR_CANDIDATES_SQL),
     ("candidate_scores", rp.candidate_scores, rp.CANDIDATE_SCORES_SQL),
     ("candidate_scores_as_written", rp.candidate_scores_as_written, rp.CANDIDATE_SCORES_AS_WRITTEN_SQL),
-    ("stream_recommendations_batch", rp.stream_recommendations_batch, rp.STREAM_RECOMMENDATIONS_SQL),
+    ("stream_recommendations_batch", rp.stream_recommendations_batch, sp.STREAM_RECOMMENDATIONS_SQL),
     ("per_event_recommendations", rp.per_event_recommendations, rp.PER_EVENT_RECOMMENDATIONS_SQL),
 ]
 
