@@ -66,7 +66,7 @@ def scores_sql(adjust: bool = True) -> str:
             "JOIN lk ON lk.c = cr.c AND lk.h = h.mid GROUP BY cr.uid, cr.c)")
 
 
-EXTRACT_RATINGPAYLOADS_SQL = PAYLOADS_SQL
+EXTRACT_RATING_PAYLOADS_SQL = PAYLOADS_SQL
 PARSE_RATING_EVENTS_SQL = valid_events_sql("rating_events")
 RECENT_RATINGS_SQL = history_sql(20)
 SEED_USER_HISTORY_SQL = """
