@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.factors import item_vector, user_vector
-from reelrank.functions.vectors import dot
+from reelrank.functions.vectors import dot, dot_fixed
 from reelrank.operators import blocked
 from reelrank.operators.topk import top_k
+from reelrank.session import ship_with_tasks
 
 RANK = 10
 ITERATIONS = 1
@@ -139,7 +140,7 @@ def predict(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame)
 
 
 def stand_in_prediction(uid: str = "uid", mid: str = "mid"):
-    return dot(user_vector(uid), item_vector(mid))
+    return dot_fixed(user_vector(uid), item_vector(mid), RANK)
 
 
 def rmse(errors: DataFrame, weight: str | None = None) -> DataFrame:
@@ -171,8 +172,8 @@ def recommend(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
     Restrict ``item_factors`` to the candidate items (e.g. the catalog) *before* calling, so
     every user gets a full list from the candidates. ``exclude`` removes ``(uid, mid)`` pairs.
     """
-    users = blocked.usable_vectors(user_factors, "id", "vec")
-    items = blocked.usable_vectors(item_factors, "id", "vec")
+    users = blocked.vector_rows(user_factors, "id", "vec", rank)
+    items = blocked.vector_rows(item_factors, "id", "vec", rank)
     partial = blocked.block_top_k(users, items, k, rank, floor, exclude)
     ranked = top_k(partial, ["uid"], [F.desc("r"), F.asc("mid")], k)
     return ranked.select("uid", F.col("rank").cast("int"), "mid", "r")
@@ -181,7 +182,7 @@ def recommend(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
 def similar_items(item_factors: DataFrame, threshold: float = 0.6, rank: int = RANK) -> DataFrame:
     """All ordered pairs of distinct items with factor cosine above ``threshold``; zero or
     non-finite vectors take no part. Returns ``(mid, neighbor, sim)``."""
-    items = blocked.usable_vectors(item_factors, "id", "vec")
+    items = blocked.vector_rows(item_factors, "id", "vec", rank)
     return blocked.block_cosine_pairs(items, threshold, rank)
 
 
@@ -212,3 +213,6 @@ def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
         return results
     finally:
         data.unpersist()
+
+
+ship_with_tasks(__name__)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -35,3 +36,13 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the module's functions to executors by value when they run in Python tasks.
+
+    Executors then need only the third-party libraries (NumPy, pandas, PyArrow), not this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

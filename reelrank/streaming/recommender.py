@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from reelrank.operators import events as ev
 from reelrank.operators import realtime as rt
 from reelrank.sources.store import latest_per_key
+from reelrank.session import ship_with_tasks
 
 STATE_SCHEMA = "ts array<long>, seq array<long>, mid array<long>, score array<double>"
 STATE_OUTPUT = f"uid long, {STATE_SCHEMA}, new_mids array<long>"
@@ -212,3 +213,6 @@ def final_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(RecommenderTables(root).recs)
     latest = (stored.groupBy("uid").agg(F.max_by("recs", F.struct("arrived_at", "event_seq")).alias("recs")))
     return latest.select("uid", rt.parse_recs_text(F.col("recs")).alias("recs"))
+
+
+ship_with_tasks(__name__)
