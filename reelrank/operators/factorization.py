@@ -195,22 +195,31 @@ def training_rmse(model: ALSModel, ratings: DataFrame) -> float:
 
 def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
              reg_params: Sequence[float] = TUNING_REG_PARAMS, max_iter: int = TUNING_ITERATIONS,
-             seed: int = SEED) -> list[tuple[int, float, float]]:
-    """Fit one model per (rank, reg_param) and score each by training RMSE.
+             seed: int = SEED, parallelism: int = 3) -> list[tuple[int, float, float]]:
+    """Fit one Spark ML ALS model per (rank, reg_param) and score each by training RMSE.
 
-    The training input is persisted once and reused by every fit.
+    The training input is persisted once and shared by every fit; up to ``parallelism`` fits run
+    as concurrent Spark jobs (as ``CrossValidator(parallelism=...)`` does), which keeps the cluster
+    busy while each fit waits on its many small stages. Results come back in grid order.
     """
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark import inheritable_thread_target
+
     data = training_input(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = [(int(r), float(reg)) for r in ranks for reg in reg_params]
+
+    def fit_one(setting: tuple[int, float]) -> tuple[int, float, float]:
+        r, reg = setting
+        model = ALS(rank=r, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
+                    ratingCol="score", coldStartStrategy="drop").fit(data)
+        pred = model.transform(data)
+        value = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2))).first()[0]
+        return r, reg, float(value)
+
     try:
-        results = []
-        for r in ranks:
-            for reg in reg_params:
-                model = ALS(rank=r, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
-                            ratingCol="score", coldStartStrategy="drop").fit(data)
-                pred = model.transform(data)
-                value = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2))).first()[0]
-                results.append((int(r), float(reg), float(value)))
-        return results
+        with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
+            return pool.map(inheritable_thread_target(fit_one), grid)
     finally:
         data.unpersist()
 
