@@ -81,20 +81,20 @@ def _replay(spark: SparkSession, data_dir: str, events: DataFrame, outputs: tupl
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the rating-event stream through the recommender; each user's final list."""
-    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), ("seen", "history", "recs"),
+    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), ("recs",),
                    "stream-recs")
     return rec.final_recommendations(spark, root)
 
 
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-user recent-rating state after the event stream: ``(uid, pos, mid, score)``."""
-    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), ("history",), "stream-history")
+    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), (), "stream-history")
     return rec.final_history(spark, root, read_table(spark, data_dir, "user_history"))
 
 
 def stream_seen_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final seen set after the event stream, with each pair's source."""
-    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), ("seen",), "stream-seen")
+    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), (), "stream-seen")
     return rec.final_seen_pairs(spark, root, read_table(spark, data_dir, "ratings"))
 
 
@@ -117,6 +117,6 @@ def log_to_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_schema = "log_id long, logged_at timestamp_ntz, payload string, key string"
     forwarded = spark.readStream.schema(topic_schema).parquet(topic)
     events = forwarded.select(F.col("log_id").alias("event_seq"), F.col("logged_at").alias("arrived_at"), "payload")
-    root2 = _replay(spark, data_dir, events, ("seen", "history", "recs"), "log-to-recs-stage2")
+    root2 = _replay(spark, data_dir, events, ("recs",), "log-to-recs-stage2")
     return rec.final_recommendations(spark, root2)
 

@@ -1,74 +1,44 @@
 """The streaming recommender.
 
-Rating events arrive as ``uid|mid|score|timestamp`` payloads. Per micro-batch:
-
-1. invalid payloads go to a quarantine table (a separate stateless query, exactly-once file sink);
-2. each user's newest ``n`` events are kept as keyed state in Spark's state store
-   (``applyInPandasWithState``), so a restart resumes from the checkpoint without re-applying
-   events; the state per user is bounded by ``n``;
-3. ``foreachBatch`` appends the batch's (uid, mid) pairs to the seen-set table, snapshots the
-   touched users' history, re-scores every touched user once from their newest event, and upserts
-   their list. Every write replaces a folder named by the batch id, so a replayed batch rewrites
-   the same files; readers take each user's row from the highest batch id.
-
-A user's final list is computed after their last event with all their events in state, so it does
-not depend on how the stream was cut into micro-batches.
+Rating events arrive as ``uid|mid|score|timestamp`` payloads. One streaming query runs
+``foreachBatch`` over each micro-batch:
+
+1. invalid payloads go to a quarantine table;
+2. valid events are appended to the *event log*, the recommender's durable per-user state. It is
+   partitioned by batch id and by user bucket (``pmod(xxhash64(uid), user_buckets)``) and sorted by
+   uid inside each file; the stored ratings get the same per-user layout once, at start-up, as the
+   seen-set table;
+3. for the users touched by the batch, only their buckets are read back (the join on the bucket
+   column lets Spark prune the other partitions), and each user's history (newest events, then the
+   stored list), newest event, seen set and new list are recomputed with the batch operators of
+   :mod:`reelrank.operators.realtime`; the list is upserted under the batch id.
+
+Every write replaces a folder named by the batch id and every read takes batch ids up to the
+current one, so a replayed batch rewrites the same files and events are never applied twice. A
+user's final list is computed after their last event from all their events, so it does not depend
+on how the stream was cut into micro-batches. Everything runs in the JVM; no per-user Python.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelrank.operators import events as ev
 from reelrank.operators import realtime as rt
 from reelrank.sources.store import latest_per_key
-from reelrank.session import ship_with_tasks
 
-STATE_SCHEMA = "ts array<long>, seq array<long>, mid array<long>, score array<double>"
-STATE_OUTPUT = f"uid long, {STATE_SCHEMA}, new_mids array<long>"
+USER_BUCKETS = 64
+EVENT_LOG_SCHEMA = ("uid long, mid long, score double, timestamp long, event_seq long, "
+                    "batch long, ub int")
+SEEN_SCHEMA = "uid long, mid long, ub int"
 
 
-def _keep_newest(n: int):
-    """Group function: merge a user's new events into their newest-``n`` state."""
-    cols = ["timestamp", "event_seq", "mid", "score"]
-
-    def update(key, batches, state):
-        if state.exists:
-            ts, seq, mid, score = state.get
-            kept = pd.DataFrame({"timestamp": list(ts), "event_seq": list(seq), "mid": list(mid),
-                                 "score": list(score)})
-        else:
-            kept = pd.DataFrame({c: pd.Series(dtype="int64" if c != "score" else "float64") for c in cols})
-        new_mids: set[int] = set()
-        for pdf in batches:
-            new_mids.update(int(m) for m in pdf["mid"].unique())
-            both = pd.concat([kept, pdf[cols]], ignore_index=True)
-            kept = both.sort_values(["timestamp", "event_seq"], ascending=False, kind="mergesort").head(n)
-        row = (kept["timestamp"].astype("int64").tolist(), kept["event_seq"].astype("int64").tolist(),
-               kept["mid"].astype("int64").tolist(), kept["score"].astype("float64").tolist())
-        state.update(row)
-        yield pd.DataFrame({"uid": [int(key[0])], "ts": [row[0]], "seq": [row[1]], "mid": [row[2]],
-                            "score": [row[3]], "new_mids": [sorted(new_mids)]})
-    return update
-
-
-def history_state(valid_events: DataFrame, n: int = rt.HISTORY) -> DataFrame:
-    """Streaming: per touched user and batch, their newest ``n`` events and the batch's new mids."""
-    return (valid_events.select("uid", "mid", "score", "timestamp", "event_seq").groupBy("uid")
-            .applyInPandasWithState(_keep_newest(n), STATE_OUTPUT, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def state_events(snapshot: DataFrame) -> DataFrame:
-    """Explode history snapshots into event rows ``(uid, event_seq, mid, score, timestamp)``."""
-    z = F.arrays_zip(F.col("ts").alias("timestamp"), F.col("seq").alias("event_seq"), "mid", "score")
-    return snapshot.select("uid", F.inline(z))
+def user_bucket(uid: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(uid)), F.lit(buckets)).cast("int")
 
 
 class RecommenderTables:
@@ -77,12 +47,12 @@ class RecommenderTables:
     def __init__(self, root: str):
         self.root = root
         self.quarantine = os.path.join(root, "quarantine")
-        self.seen = os.path.join(root, "seen")
-        self.history = os.path.join(root, "history")
+        self.events = os.path.join(root, "events")
+        self.stored_seen = os.path.join(root, "stored_seen")
         self.recs = os.path.join(root, "recs")
         self.neighbours = os.path.join(root, "neighbours")
         self.lookup = os.path.join(root, "lookup")
-        self.checkpoints = os.path.join(root, "checkpoints")
+        self.checkpoint = os.path.join(root, "checkpoint")
 
     def batch_path(self, table: str, batch_id: int) -> str:
         return os.path.join(table, f"batch={batch_id}")
@@ -94,69 +64,81 @@ def snapshot_similarity(sims: DataFrame, tables: RecommenderTables) -> None:
     rt.similarity_lookup(sims).write.mode("overwrite").parquet(tables.lookup)
 
 
-def _write_batch(df: DataFrame, path: str, cluster: str | None = None) -> None:
-    if cluster:
-        df = df.repartition(cluster).sortWithinPartitions(cluster)
-    df.write.mode("overwrite").parquet(path)
+def snapshot_stored_seen(ratings: DataFrame, tables: RecommenderTables, buckets: int) -> None:
+    """Store the rated (uid, mid) pairs once, partitioned by user bucket and sorted by uid."""
+    pairs = ratings.select("uid", "mid").distinct().withColumn("ub", user_bucket("uid", buckets))
+    (pairs.repartition("ub").sortWithinPartitions("uid", "mid")
+     .write.mode("overwrite").partitionBy("ub").parquet(tables.stored_seen))
+
 
+def _write_batch(df: DataFrame, path: str, partition: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition:
+        df = df.repartition(partition).sortWithinPartitions("uid")
+        writer = df.write.mode("overwrite").partitionBy(partition)
+    writer.parquet(path)
 
-def _read_upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("batch") <= batch_id)
 
+def event_log(spark: SparkSession, tables: RecommenderTables, upto: int | None = None) -> DataFrame:
+    log = spark.read.schema(EVENT_LOG_SCHEMA).parquet(tables.events)
+    return log if upto is None else log.where(F.col("batch") <= upto)
 
-def score_touched(snapshot: DataFrame, stored_history: DataFrame, ratings: DataFrame, seen_stream: DataFrame,
-                  neighbours: DataFrame, lookup: DataFrame, n_history: int = rt.HISTORY,
-                  n_candidates: int = rt.CANDIDATES) -> DataFrame:
-    """New lists for the users of a history snapshot: ``(uid, recs array<struct<mid, r>>)``."""
-    events = state_events(snapshot)
-    touched = snapshot.select("uid")
+
+def score_users(touched: DataFrame, events: DataFrame, stored_history: DataFrame, seen: DataFrame,
+                neighbours: DataFrame, lookup: DataFrame, n_history: int = rt.HISTORY,
+                n_candidates: int = rt.CANDIDATES) -> DataFrame:
+    """New lists for ``touched`` users from all their events: ``(uid, recs array<struct<mid, r>>)``.
+
+    ``events``, ``seen`` (stored rated pairs) and ``stored_history`` need only cover these users.
+    """
     triggers = rt.latest_event(events)
     stored = ev.recent_ratings(stored_history.join(touched, "uid", "left_semi"), n_history)
     hist = rt.merged_history(events, stored, n_history)
-    seen = ratings.select("uid", "mid").unionByName(seen_stream.select("uid", "mid"))
-    cands = rt.candidates(triggers, neighbours, seen, n=n_candidates)
+    rated = seen.select("uid", "mid").unionByName(events.select("uid", "mid"))
+    cands = rt.candidates(triggers, neighbours, rated, n=n_candidates)
     scored = rt.score_candidates(cands, rt.history_rows(hist), lookup)
     return rt.ranked_lists(scored, touched)
 
 
 def start_recommender(events: DataFrame, ratings: DataFrame, stored_history: DataFrame, sims: DataFrame,
-                      root: str, trigger: dict, outputs: tuple[str, ...] = ("seen", "history", "recs"),
-                      n_history: int = rt.HISTORY, n_candidates: int = rt.CANDIDATES) -> list[StreamingQuery]:
-    """Start the quarantine and recommender queries over a stream of raw ``(event_seq, arrived_at,
-    payload)`` records. ``outputs`` selects which tables the recommender maintains."""
-    spark = events.sparkSession
+                      root: str, trigger: dict, outputs: tuple[str, ...] = ("recs",),
+                      n_history: int = rt.HISTORY, n_candidates: int = rt.CANDIDATES,
+                      user_buckets: int = USER_BUCKETS) -> list[StreamingQuery]:
+    """Start the recommender over a stream of raw ``(event_seq, arrived_at, payload)`` records.
+
+    The event log (history and seen-set state) and the quarantine are always kept; ``outputs``
+    containing ``'recs'`` also maintains the per-user lists.
+    """
     tables = RecommenderTables(root)
     if "recs" in outputs:
         snapshot_similarity(sims, tables)
-    valid, invalid = ev.parse_rating_events(events)
-    quarantine = (invalid.writeStream.format("parquet").outputMode("append").option("path", tables.quarantine)
-                  .option("checkpointLocation", os.path.join(tables.checkpoints, "quarantine"))
-                  .trigger(**trigger).start())
+        snapshot_stored_seen(ratings, tables, user_buckets)
 
-    def each_batch(out: DataFrame, batch_id: int) -> None:
-        out.persist()
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
         try:
-            if "seen" in outputs or "recs" in outputs:
-                new = out.select("uid", F.explode("new_mids").alias("mid"))
-                _write_batch(new, tables.batch_path(tables.seen, batch_id), cluster="uid")
-            if "history" in outputs:
-                _write_batch(out.select("uid", "ts", "seq", "mid", "score"),
-                             tables.batch_path(tables.history, batch_id))
+            valid, invalid = ev.parse_rating_events(batch)
+            _write_batch(invalid, tables.batch_path(tables.quarantine, batch_id))
+            fresh = valid.select("uid", "mid", "score", "timestamp", "event_seq",
+                                 user_bucket("uid", user_buckets).alias("ub"))
+            _write_batch(fresh, tables.batch_path(tables.events, batch_id), partition="ub")
             if "recs" in outputs:
-                session = out.sparkSession
-                lists = score_touched(out.select("uid", "ts", "seq", "mid", "score"), stored_history, ratings,
-                                      _read_upto(session, tables.seen, batch_id),
-                                      session.read.parquet(tables.neighbours), session.read.parquet(tables.lookup),
-                                      n_history, n_candidates)
+                touched = fresh.select("ub", "uid").distinct()
+                mine = event_log(session, tables, batch_id).join(touched, ["ub", "uid"], "left_semi")
+                seen = (session.read.schema(SEEN_SCHEMA).parquet(tables.stored_seen)
+                        .join(touched, ["ub", "uid"], "left_semi"))
+                lists = score_users(touched.select("uid"), mine, stored_history, seen,
+                                    session.read.parquet(tables.neighbours), session.read.parquet(tables.lookup),
+                                    n_history, n_candidates)
                 _write_batch(lists.select("uid", rt.recs_text(F.col("recs")).alias("recs")),
                              tables.batch_path(tables.recs, batch_id))
         finally:
-            out.unpersist()
+            batch.unpersist()
 
-    main = (history_state(valid, n_history).writeStream.outputMode("update").foreachBatch(each_batch)
-            .option("checkpointLocation", os.path.join(tables.checkpoints, "recommender"))
-            .trigger(**trigger).start())
-    return [quarantine, main]
+    query = (events.writeStream.foreachBatch(each_batch).option("checkpointLocation", tables.checkpoint)
+             .trigger(**trigger).start())
+    return [query]
 
 
 def final_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -168,15 +150,13 @@ def final_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def final_history(spark: SparkSession, root: str, stored_history: DataFrame, n: int = rt.HISTORY) -> DataFrame:
     """Each user's current history: streamed events newest first, then stored entries; first ``n``."""
-    snaps = spark.read.parquet(RecommenderTables(root).history)
-    latest = latest_per_key(snaps, "uid", "batch", ["ts", "seq", "mid", "score"])
-    return rt.merged_history(state_events(latest), ev.recent_ratings(stored_history, n), n)
+    events = event_log(spark, RecommenderTables(root))
+    return rt.merged_history(events, ev.recent_ratings(stored_history, n), n)
 
 
 def final_seen_pairs(spark: SparkSession, root: str, ratings: DataFrame) -> DataFrame:
     """Every rated (uid, mid) with its source: 'stored', 'stream' or 'both'."""
-    stream = spark.read.parquet(RecommenderTables(root).seen).select("uid", "mid").distinct() \
-        .withColumn("_s", F.lit(True))
+    stream = event_log(spark, RecommenderTables(root)).select("uid", "mid").distinct().withColumn("_s", F.lit(True))
     stored = ratings.select("uid", "mid").distinct().withColumn("_r", F.lit(True))
     both = stored.join(stream, ["uid", "mid"], "full")
     source = F.when(F.col("_r").isNull(), "stream").when(F.col("_s").isNull(), "stored").otherwise("both")
@@ -205,7 +185,7 @@ def start_arrival_order_recommender(events: DataFrame, ratings: DataFrame, store
                      tables.batch_path(tables.recs, batch_id))
 
     return (valid.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", os.path.join(tables.checkpoints, "arrival"))
+            .option("checkpointLocation", tables.checkpoint)
             .trigger(**trigger).start())
 
 
@@ -214,5 +194,3 @@ def final_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     latest = (stored.groupBy("uid").agg(F.max_by("recs", F.struct("arrived_at", "event_seq")).alias("recs")))
     return latest.select("uid", rt.parse_recs_text(F.col("recs")).alias("recs"))
 
-
-ship_with_tasks(__name__)
