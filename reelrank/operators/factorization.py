@@ -219,7 +219,7 @@ def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
 
     try:
         with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
-            return pool.map(inheritable_thread_target(fit_one), grid)
+            return pool.map(inheritable_thread_target(data.sparkSession)(fit_one), grid)
     finally:
         data.unpersist()
 
