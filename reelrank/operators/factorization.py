@@ -195,7 +195,7 @@ def training_rmse(model: ALSModel, ratings: DataFrame) -> float:
 
 def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
              reg_params: Sequence[float] = TUNING_REG_PARAMS, max_iter: int = TUNING_ITERATIONS,
-             seed: int = SEED, parallelism: int = 3) -> list[tuple[int, float, float]]:
+             seed: int = SEED, parallelism: int = 4) -> list[tuple[int, float, float]]:
     """Fit one Spark ML ALS model per (rank, reg_param) and score each by training RMSE.
 
     The training input is persisted once and shared by every fit; up to ``parallelism`` fits run
