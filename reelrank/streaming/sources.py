@@ -23,6 +23,22 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return file_stream(spark, data_dir, TABLES[name], f"{name}.parquet", max_files_per_trigger)
 
 
+def topic_stream(spark: SparkSession, fmt: str = "kafka", **options: str) -> DataFrame:
+    """Subscribe to a message-broker topic as ``(event_seq, arrived_at, payload)`` records.
+
+    Only the record value is used (as text); ``offset * 4096 + partition`` (unique for topics with
+    fewer than 4096 partitions) breaks ties between equal times, and the broker timestamp is the
+    arrival time. ``options`` pass through, e.g. ``subscribe`` and
+    ``kafka.bootstrap.servers``; the connector must be on the classpath.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.readStream.format(fmt).options(**options).load()
+    return raw.select((F.col("offset").cast("long") * 4096 + F.col("partition")).alias("event_seq"),
+                      F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
+                      F.col("value").cast("string").alias("payload"))
+
+
 def trigger_options(mode: str = "availableNow", interval: str = "2 seconds") -> dict:
     """``availableNow`` drains what is there and stops (replays, tests); ``processingTime`` runs on."""
     if mode == "availableNow":
