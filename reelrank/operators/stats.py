@@ -96,3 +96,21 @@ def distinct_raters_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct raters per movie (mergeable, fixed memory per group)."""
     return (ratings.groupBy("mid")
             .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("raters")))
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Rating rows per movie and stored score value: ``(mid, score, count)``."""
+    return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("count"))
+
+
+def genre_monthly_trend(ratings: DataFrame, movies: DataFrame, labels: Sequence[str] = GENRE_LABELS,
+                        zone: str = "UTC") -> DataFrame:
+    """Per genre label and month: rating rows drawn by matching catalog movies and their raters.
+
+    Ratings are reduced to (mid, month, uid) counts before the join with the (small) label matches.
+    """
+    per = (with_year_month(ratings.select("uid", "mid", "timestamp"), zone)
+           .groupBy("mid", "yearmonth", "uid").agg(F.count(F.lit(1)).alias("n")))
+    return (genre_matches(movies, labels).join(per, "mid")
+            .groupBy("genre", "yearmonth")
+            .agg(F.sum("n").cast("bigint").alias("ratings"), F.count_distinct("uid").alias("raters")))

@@ -62,6 +62,16 @@ FROM labels l LEFT JOIN mv ON l.genre = mv.genre LEFT JOIN rt ON l.genre = rt.ge
 
 RATING_USERS_SQL = "SELECT DISTINCT uid FROM ratings"
 
+MOVIE_RATING_HISTOGRAM_SQL = "SELECT mid, score, count(*) AS count FROM ratings GROUP BY mid, score"
+
+GENRE_MONTHLY_TREND_SQL = f"""
+WITH labels(genre) AS (VALUES {_LABEL_ROWS}),
+g AS (SELECT DISTINCT l.genre, m.mid FROM movies m JOIN labels l
+      ON contains(lower(m.genres), lower(l.genre)))
+SELECT g.genre, {_YEAR_MONTH} AS yearmonth, count(*) AS ratings, count(DISTINCT r.uid) AS raters
+FROM g JOIN ratings r ON g.mid = r.mid GROUP BY ALL
+"""
+
 
 def most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per movie over all time."""
@@ -111,6 +121,16 @@ def movie_distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFram
     return stats.distinct_raters_approx(read_table(spark, data_dir, "ratings"))
 
 
+def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each movie received each score: the spread behind its mean."""
+    return stats.rating_histogram(read_table(spark, data_dir, "ratings"))
+
+
+def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and raters per genre label and month: genre popularity over time."""
+    return stats.genre_monthly_trend(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+
+
 def refresh_statistics(ratings: DataFrame, movies: DataFrame, out_dir: str, zone: str = "UTC",
                        fmt: str = "parquet", **options: str) -> dict[str, str]:
     """Replace the four statistics tables under ``out_dir``; returns their paths.

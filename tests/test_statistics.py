@@ -13,6 +13,8 @@ CASES = [
     ("genre_rating_counts", st.genre_rating_counts, st.GENRE_RATING_COUNTS_SQL),
     ("rating_users", st.rating_users, st.RATING_USERS_SQL),
     ("statistics_refresh", st.statistics_refresh, st.GENRE_TOP_MOVIES_SQL),
+    ("movie_rating_histogram", st.movie_rating_histogram, st.MOVIE_RATING_HISTOGRAM_SQL),
+    ("genre_monthly_trend", st.genre_monthly_trend, st.GENRE_MONTHLY_TREND_SQL),
 ]
 
 
