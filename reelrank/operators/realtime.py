@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.events import SIMILARITY_THRESHOLD, above_threshold, flatten_neighbours
@@ -129,6 +129,48 @@ def merged_history(events: DataFrame, stored: DataFrame, n: int = HISTORY) -> Da
     return ranked.select("uid", F.col("pos").cast("int"), "mid", "score")
 
 
+def event_positions(events: DataFrame, order: Sequence[str] = ("timestamp", "event_seq")) -> DataFrame:
+    """Add ``position``: each event's 1-based place among its user's events by ``order``.
+
+    A user's events are never sorted in a single task: a range shuffle on ``(uid, *order)`` splits
+    even a user holding a third of all events over many partitions; positions are row numbers
+    within each (partition, user) piece plus the user's event count in earlier partitions, a
+    running sum over a table with one row per (partition, user). The ranged rows are checkpointed
+    so both uses see the same partitioning.
+    """
+    ranged = events.repartitionByRange("uid", *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", "uid").orderBy(*order)))
+    local = local.checkpoint()
+    pieces = local.groupBy("_pid", "uid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = pieces.withColumn("_before", F.sum("_n").over(Window.partitionBy("uid").orderBy("_pid")) - F.col("_n"))
+    return (local.join(earlier.select("_pid", "uid", "_before"), ["_pid", "uid"])
+            .withColumn("position", F.col("_before") + F.col("_local")).drop("_pid", "_local", "_before"))
+
+
+def history_per_event(positioned: DataFrame, stored: DataFrame, n: int = HISTORY) -> DataFrame:
+    """For every event, its user's ``n`` newest ratings at that moment: ``(event_seq, pos, h, s)``.
+
+    The newest come from the user's events up to and including this one (an equi-join on
+    ``(uid, position // n)`` that pairs each event with at most ``2n`` candidates), followed by
+    the stored history entries ``(uid, pos, mid, score)`` in list order.
+    """
+    block = F.floor((F.col("position") - 1) / n)
+    probe = positioned.select("event_seq", "uid", F.col("position").alias("_at"),
+                              F.explode(F.array(block, block - 1)).alias("_b"))
+    build = positioned.select("uid", block.alias("_b"), F.col("position").alias("_p"),
+                              F.col("mid").alias("h"), F.col("score").alias("s"))
+    recent = (probe.join(build, ["uid", "_b"])
+              .where((F.col("_p") <= F.col("_at")) & (F.col("_p") > F.col("_at") - n))
+              .select("event_seq", (F.col("_at") - F.col("_p") + 1).cast("int").alias("pos"), "h", "s"))
+    taken = F.least(F.col("position"), F.lit(n))
+    older = (positioned.select("event_seq", "uid", taken.alias("_k"))
+             .join(stored.select("uid", F.col("pos").alias("_sp"), F.col("mid").alias("h"), F.col("score").alias("s")),
+                   "uid")
+             .where(F.col("_sp") <= n - F.col("_k"))
+             .select("event_seq", (F.col("_k") + F.col("_sp")).cast("int").alias("pos"), "h", "s"))
+    return recent.unionByName(older)
+
+
 def recs_text(recs: Column) -> Column:
     """Serialise a list as pipe-joined ``mid:score`` text (empty list -> empty string)."""
     return F.array_join(F.transform(recs, lambda x: F.concat(x["mid"].cast("string"), F.lit(":"),

@@ -207,22 +207,12 @@ def per_event_lists(events: DataFrame, ratings: DataFrame, history: DataFrame, s
                     n_history: int = rt.HISTORY, n_candidates: int = rt.CANDIDATES) -> DataFrame:
     """The list each valid event produces when events update history and seen set in event-time order.
 
-    History per event comes from a bounded window frame over the user's events (the previous
-    ``n_history`` events), and "seen by then" from each (user, movie)'s first event.
+    Each event's history is the user's newest events up to it, then their stored entries
+    (:func:`reelrank.operators.realtime.history_per_event`, which never sorts one user's events in
+    a single task); "seen by then" is the stored ratings plus each (user, movie)'s first event.
     """
-    from pyspark.sql import Window
-
-    w = (Window.partitionBy("uid").orderBy("timestamp", "event_seq")
-         .rowsBetween(-(n_history - 1), Window.currentRow))
-    recent = F.reverse(F.collect_list(F.struct(F.col("mid").alias("h"), F.col("score").alias("s"))).over(w))
-    stored = ev.recent_ratings(history, n_history).groupBy("uid").agg(
-        F.sort_array(F.collect_list(F.struct("pos", F.col("mid").alias("h"), F.col("score").alias("s"))))
-        .alias("_stored"))
-    with_hist = (events.withColumn("_recent", recent).join(stored, "uid", "left")
-                 .withColumn("_h", F.slice(F.concat(
-                     "_recent", F.transform(F.coalesce("_stored", F.array().cast(stored.schema["_stored"].dataType)),
-                                            lambda x: F.struct(x["h"].alias("h"), x["s"].alias("s")))), 1, n_history)))
-    hist = with_hist.select("event_seq", F.inline("_h"))
+    positioned = rt.event_positions(events)
+    hist = rt.history_per_event(positioned, ev.recent_ratings(history, n_history), n_history)
     first_seen = events.groupBy("uid", "mid").agg(F.min(F.struct("timestamp", "event_seq")).alias("_first"))
     listed = (events.select("event_seq", "uid", "mid", F.struct("timestamp", "event_seq").alias("_at"))
               .join(rt.neighbour_lists(sims), "mid")

@@ -74,3 +74,38 @@ def test_recs_text_round_trip(spark):
     df = spark.createDataFrame([(1, [(3, 0.1 + 0.2), (4, -1e-5)]), (2, [])], "uid long, recs array<struct<mid:bigint,r:double>>")
     back = df.select("uid", rt.parse_recs_text(rt.recs_text(F.col("recs"))).alias("recs"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_event_positions_and_history_with_a_hot_user(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, seq = [], 0
+    # One user with most of the events (ties in time included), a few light users.
+    for uid, count in [(1, 600), (2, 5), (3, 1), (4, 30)]:
+        for _ in range(count):
+            seq += 1
+            rows.append((seq, uid, rnd.randint(1, 50), float(rnd.randint(1, 10)) / 2, rnd.randint(0, 200)))
+    rnd.shuffle(rows)
+    events = spark.createDataFrame(rows, "event_seq long, uid long, mid long, score double, timestamp long")
+    stored = spark.createDataFrame([(1, 1, 99, 4.0), (1, 2, 98, 3.0), (3, 1, 97, 5.0)],
+                                   "uid long, pos int, mid long, score double")
+    positioned = rt.event_positions(events.repartition(7))
+    got = {r.event_seq: r.position for r in positioned.collect()}
+    by_user = {}
+    for s, u, m, sc, t in rows:
+        by_user.setdefault(u, []).append((t, s, m, sc))
+    want, hist_want = {}, {}
+    stored_rows = {1: [(99, 4.0), (98, 3.0)], 3: [(97, 5.0)]}
+    for u, evs in by_user.items():
+        evs.sort()
+        for i, (t, s, m, sc) in enumerate(evs, 1):
+            want[s] = i
+            newest = [(mm, ss) for _, _, mm, ss in reversed(evs[:i])][:20]
+            hist_want[s] = (newest + stored_rows.get(u, []))[:20]
+    assert got == want
+    hist = rt.history_per_event(positioned, stored, 20).collect()
+    got_hist = {}
+    for r in hist:
+        got_hist.setdefault(r.event_seq, []).append((r.pos, r.h, r.s))
+    assert {k: [(h, s) for _, h, s in sorted(v)] for k, v in got_hist.items()} == hist_want
