@@ -22,10 +22,13 @@ def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None =
     """Replace the table at ``path`` with rows range-partitioned and sorted by ``key``.
 
     Each file then covers a narrow key range and its row groups carry tight min/max statistics,
-    so an equality or IN filter on ``key`` skips almost every file and row group.
+    so an equality or IN filter on ``key`` skips almost every file and row group. A row hash is the
+    secondary range key, so a key holding a large share of the rows is spread over several
+    consecutive files instead of one task.
     """
     parts = [partitions] if partitions else []
-    clustered = df.repartitionByRange(*parts, key).sortWithinPartitions(key)
+    spread = F.xxhash64(*df.columns)
+    clustered = df.repartitionByRange(*parts, F.col(key), spread).sortWithinPartitions(key)
     replace_table(clustered, path, fmt, **options)
 
 

@@ -67,14 +67,16 @@ def snapshot_similarity(sims: DataFrame, tables: RecommenderTables) -> None:
 def snapshot_stored_seen(ratings: DataFrame, tables: RecommenderTables, buckets: int) -> None:
     """Store the rated (uid, mid) pairs once, partitioned by user bucket and sorted by uid."""
     pairs = ratings.select("uid", "mid").distinct().withColumn("ub", user_bucket("uid", buckets))
-    (pairs.repartition("ub").sortWithinPartitions("uid", "mid")
+    (pairs.repartitionByRange("ub", "uid", "mid").sortWithinPartitions("ub", "uid", "mid")
      .write.mode("overwrite").partitionBy("ub").parquet(tables.stored_seen))
 
 
 def _write_batch(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Replace one batch folder; with ``partition``, rows are range-split by (partition, uid, ...)
+    so a very active user spreads over several files of their bucket."""
     writer = df.write.mode("overwrite")
     if partition:
-        df = df.repartition(partition).sortWithinPartitions("uid")
+        df = df.repartitionByRange(partition, "uid", "event_seq").sortWithinPartitions(partition, "uid")
         writer = df.write.mode("overwrite").partitionBy(partition)
     writer.parquet(path)
 
