@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog
 from reelrank.sources.schemas import MOVIE_FIELDS
+from reelrank.session import run_dir
+from reelrank.sources.store import write_and_read
 from reelrank.sources.tables import read_table
 
 _TAG_LIST = "string_agg(tag, '|' ORDER BY tag)"
@@ -37,9 +39,14 @@ def movie_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.movie_tags(read_table(spark, data_dir, "tags"))
 
 
-def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One search document per catalog movie: its fields and tag string."""
-    return catalog.search_documents(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "tags"))
+def search_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet",
+                     **options: str) -> DataFrame:
+    """One search document per catalog movie (its fields and tag string), written as the search index
+    keyed by mid, replacing the previous index. ``fmt``/``options`` can target a search engine."""
+    docs = catalog.search_documents(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "tags"))
+    if fmt != "parquet":
+        options = {"es.mapping.id": "mid", **options}
+    return write_and_read(docs, out_dir or run_dir(spark, "search-index"), fmt, **options)
 
 
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:

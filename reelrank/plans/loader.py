@@ -12,7 +12,7 @@ from reelrank.operators import catalog
 from reelrank.session import run_dir
 from reelrank.sources import raw_files
 from reelrank.sources.schemas import MOVIE_FIELDS
-from reelrank.sources.store import lookup, replace_table, write_clustered
+from reelrank.sources.store import lookup, replace_table, write_and_read, write_clustered
 from reelrank.sources.tables import read_table
 
 _TRIM = r"regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -70,26 +70,33 @@ RATINGS_FOR_USERS_SQL = "SELECT uid, mid, score, timestamp FROM ratings WHERE ui
 TAGS_FOR_MOVIES_SQL = "SELECT uid, mid, tag, timestamp FROM tags WHERE mid IN (7)"
 
 
-def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed catalog rows from the raw caret-separated movie file."""
-    return raw_files.parse_movie_lines(read_table(spark, data_dir, "catalog_lines"))[0]
+def parse_movie_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed catalog rows from the raw caret-separated movie file; rejected lines are quarantined with their line_no."""
+    valid, rejected = raw_files.parse_movie_lines(read_table(spark, data_dir, "catalog_lines"))
+    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "movie-quarantine"), "rejected_lines"))
+    return valid
 
 
-def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rating rows from the raw comma-separated ratings file."""
-    return raw_files.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))[0]
+def parse_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rating rows from the raw comma-separated ratings file; rejected lines are quarantined with their line_no."""
+    valid, rejected = raw_files.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "rating-quarantine"), "rejected_lines"))
+    return valid
 
 
-def parse_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tag rows from the raw comma-separated tags file."""
-    return raw_files.parse_tag_lines(read_table(spark, data_dir, "tag_lines"))[0]
+def parse_tag_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed tag rows from the raw comma-separated tags file; rejected lines are quarantined with their line_no."""
+    valid, rejected = raw_files.parse_tag_lines(read_table(spark, data_dir, "tag_lines"))
+    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "tag-quarantine"), "rejected_lines"))
+    return valid
 
 
-def rejected_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line of the three deliveries that fails validation."""
-    return raw_files.rejected_lines(read_table(spark, data_dir, "catalog_lines"),
-                                    read_table(spark, data_dir, "rating_lines"),
-                                    read_table(spark, data_dir, "tag_lines"))
+def rejected_input_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw line of the three deliveries that fails validation; writes the quarantine table."""
+    rejected = raw_files.rejected_lines(read_table(spark, data_dir, "catalog_lines"),
+                                        read_table(spark, data_dir, "rating_lines"),
+                                        read_table(spark, data_dir, "tag_lines"))
+    return write_and_read(rejected, out_dir or run_dir(spark, "quarantine"))
 
 
 def load_catalog(catalog_lines: DataFrame, rating_lines: DataFrame, tag_lines: DataFrame, out_dir: str,

@@ -12,7 +12,7 @@ from reelrank.operators import approximate
 from reelrank.operators import factorization as fz
 from reelrank.operators.topk import nest_ranked
 from reelrank.session import run_dir
-from reelrank.sources.store import replace_table
+from reelrank.sources.store import nest_and_store, replace_table, store_neighbour_lists, write_and_read
 from reelrank.sources.tables import read_table
 
 
@@ -76,11 +76,14 @@ def model_rmse_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return fz.pair_join_errors(read_table(spark, data_dir, "ratings"), fz.stand_in_prediction())
 
 
-def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten catalog movies per rating user by predicted score (rated movies included)."""
+def user_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top ten catalog movies per rating user by predicted score (rated movies included).
+
+    Writes one row per uid with its ordered ``(mid, r)`` list and returns the long form.
+    """
     ratings = read_table(spark, data_dir, "ratings")
-    return fz.recommend(fz.stand_in_user_factors(ratings),
-                        fz.stand_in_item_factors(read_table(spark, data_dir, "movies")))
+    top = fz.recommend(fz.stand_in_user_factors(ratings), fz.stand_in_item_factors(read_table(spark, data_dir, "movies")))
+    return nest_and_store(top, out_dir or run_dir(spark, "user-recs"), "uid", ("mid", "r"))
 
 
 def user_recommendations_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +101,13 @@ def user_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame
                                         fz.stand_in_item_factors(read_table(spark, data_dir, "movies")))
 
 
-def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ordered pairs of rated movies whose factor cosine exceeds 0.6."""
-    return fz.similar_items(fz.stand_in_item_factors(read_table(spark, data_dir, "ratings")))
+def item_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All ordered pairs of rated movies whose factor cosine exceeds 0.6.
+
+    Writes one row per movie with its neighbour list (none for movies without neighbours).
+    """
+    pairs = fz.similar_items(fz.stand_in_item_factors(read_table(spark, data_dir, "ratings")))
+    return store_neighbour_lists(pairs, out_dir or run_dir(spark, "movie-recs"))
 
 
 def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +116,21 @@ def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- learned factor jobs -------------------------------------------------------------------
-def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User and movie factor vectors of rank-10 ALS trained on all ratings (1 iteration, seed 42)."""
+def als_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """User and movie factor vectors of rank-10 ALS trained on all ratings (1 iteration, seed 42).
+
+    The factor table is stored for the downstream scoring jobs and returned from storage.
+    """
     users, items = fz.fit_als_wr(read_table(spark, data_dir, "ratings"))
-    return fz.factor_table(users, items)
+    return write_and_read(fz.factor_table(users, items), out_dir or run_dir(spark, "factors"))
 
 
-def als_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movie neighbour table from learned factors: pairs with cosine above 0.6."""
+def als_item_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Movie neighbour table from learned factors: pairs with cosine above 0.6, stored one row per movie."""
+    root = out_dir or run_dir(spark, "als-similarity")
     _, items = fz.fit_als_wr(read_table(spark, data_dir, "ratings"))
-    return fz.similar_items(items)
+    stored = write_and_read(items, os.path.join(root, "item_factors"))
+    return store_neighbour_lists(fz.similar_items(stored), os.path.join(root, "movie_recs"))
 
 
 def offline_tables(ratings: DataFrame, movies: DataFrame, out_dir: str, k: int = fz.TOP_K,
@@ -139,12 +151,7 @@ def offline_tables(ratings: DataFrame, movies: DataFrame, out_dir: str, k: int =
     catalog = movies.select(F.col("mid").alias("id")).distinct()
     top = fz.recommend(users, items.join(catalog, "id"), k)
     replace_table(nest_ranked(top, "uid"), p["user_recs"], fmt, **options)
-    sims = fz.similar_items(items, threshold)
-    replace_table(nest_ranked(sims.select("mid", F.col("neighbor").alias("n"), F.col("sim").alias("r"),
-                                          F.lit(0).alias("rank")), "mid", fields=("n", "r"))
-                  .select("mid", F.transform("recs", lambda x: F.struct(x["n"].alias("mid"), x["r"].alias("r")))
-                          .alias("recs")),
-                  p["movie_recs"], fmt, **options)
+    store_neighbour_lists(fz.similar_items(items, threshold), p["movie_recs"], fmt, **options)
     return p
 
 

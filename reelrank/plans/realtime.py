@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
 from reelrank.operators import realtime as rt
 from reelrank.operators.topk import top_k
+from reelrank.session import run_dir
+from reelrank.sources.store import replace_table, write_and_read
 from reelrank.sources.tables import read_table
 
 # ---- reference SQL fragments (DuckDB) -------------------------------------------------------
@@ -134,14 +138,22 @@ def extract_rating_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.extract_rating_payloads(read_table(spark, data_dir, "app_log"))
 
 
-def parse_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rating events from the pipe-separated topic records."""
-    return valid_events(spark, data_dir)
+def parse_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rating events from the pipe-separated topic records; invalid records are written to a
+    quarantine table with their event_seq."""
+    valid, invalid = ev.parse_rating_events(read_table(spark, data_dir, "rating_events"))
+    replace_table(invalid, os.path.join(out_dir or run_dir(spark, "event-quarantine"), "rejected_events"))
+    return valid
 
 
-def recent_ratings(spark: SparkSession, data_dir: str, n: int = rt.HISTORY) -> DataFrame:
-    """Each user's newest ``n`` valid entries of their stored recent-rating list."""
-    return ev.recent_ratings(read_table(spark, data_dir, "user_history"), n)
+def recent_ratings(spark: SparkSession, data_dir: str, n: int = rt.HISTORY, out_dir: str | None = None
+                   ) -> DataFrame:
+    """Each user's newest ``n`` valid entries of their stored recent-rating list; invalid entries
+    are set aside with uid and list position."""
+    history = read_table(spark, data_dir, "user_history")
+    replace_table(ev.rejected_history_entries(history),
+                  os.path.join(out_dir or run_dir(spark, "history-quarantine"), "rejected_entries"))
+    return ev.recent_ratings(history, n)
 
 
 def seed_history(ratings: DataFrame, n: int = rt.HISTORY) -> DataFrame:
@@ -150,9 +162,13 @@ def seed_history(ratings: DataFrame, n: int = rt.HISTORY) -> DataFrame:
     return ranked.select("uid", F.col("pos").cast("int"), "mid", "score")
 
 
-def seed_user_history(spark: SparkSession, data_dir: str, n: int = rt.HISTORY) -> DataFrame:
-    """Seed each user's recent-rating history from the stored ratings."""
-    return seed_history(read_table(spark, data_dir, "ratings"), n)
+def seed_user_history(spark: SparkSession, data_dir: str, n: int = rt.HISTORY, out_dir: str | None = None
+                      ) -> DataFrame:
+    """Seed each user's recent-rating history from the stored ratings; writes the history table
+    clustered by uid and returns it."""
+    seeded = seed_history(read_table(spark, data_dir, "ratings"), n)
+    ordered = seeded.repartitionByRange("uid", "pos").sortWithinPartitions("uid", "pos")
+    return write_and_read(ordered, out_dir or run_dir(spark, "seed-history"))
 
 
 def neighbor_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reelrank.functions.dates import register_year_month
 from reelrank.operators import stats
 from reelrank.operators.topk import nest_ranked
 from reelrank.session import run_dir
-from reelrank.sources.store import replace_table
+from reelrank.sources.store import nest_and_store, replace_table, write_and_read
 from reelrank.sources.tables import read_table
 
 _LABEL_ROWS = ", ".join(f"('{label}')" for label in stats.GENRE_LABELS)
@@ -73,14 +73,19 @@ FROM g JOIN ratings r ON g.mid = r.mid GROUP BY ALL
 """
 
 
-def most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating rows per movie over all time."""
-    return stats.most_rated(read_table(spark, data_dir, "ratings"))
+def most_rated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rating rows per movie over all time; writes the table ordered by count descending, then mid."""
+    counts = stats.most_rated(read_table(spark, data_dir, "ratings")).orderBy(F.desc("count"), "mid")
+    return write_and_read(counts, out_dir or run_dir(spark, "most-rated"))
 
 
-def monthly_most_rated(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """Rating rows per calendar month and movie, every month included."""
-    return stats.monthly_most_rated(read_table(spark, data_dir, "ratings"), zone)
+def monthly_most_rated(spark: SparkSession, data_dir: str, zone: str = "UTC", out_dir: str | None = None
+                       ) -> DataFrame:
+    """Rating rows per calendar month and movie, every month included; writes the table ordered
+    by month descending."""
+    counts = stats.monthly_most_rated(read_table(spark, data_dir, "ratings"), zone)
+    ordered = counts.orderBy(F.desc("yearmonth"), F.desc("count"), "mid")
+    return write_and_read(ordered, out_dir or run_dir(spark, "monthly-most-rated"))
 
 
 def rating_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +100,19 @@ def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.monthly_top_movies(read_table(spark, data_dir, "ratings"))
 
 
-def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean score of each rated catalog movie, carried with its genres."""
-    return stats.average_scores(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+def average_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean score of each rated catalog movie, carried with its genres; writes the table."""
+    avgs = stats.average_scores(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return write_and_read(avgs, out_dir or run_dir(spark, "average-scores"))
 
 
-def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten rated catalog movies per genre label by mean score."""
-    return stats.genre_top_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+def genre_top_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top ten rated catalog movies per genre label by mean score.
+
+    Writes one row per label with its ordered ``(mid, avg)`` list and returns the long form.
+    """
+    top = stats.genre_top_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return nest_and_store(top, out_dir or run_dir(spark, "genre-top-movies"), "genre", ("mid", "avg"))
 
 
 def genre_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,33 @@ def latest_per_key(df: DataFrame, key: str, version: str, value_cols: list[str])
     """For each key, the value columns of its row with the greatest ``version`` (partial aggregation)."""
     latest = F.max_by(F.struct(*value_cols), F.col(version)).alias("_v")
     return df.groupBy(key).agg(latest).select(key, *[F.col("_v")[c].alias(c) for c in value_cols])
+
+
+def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the stored table (lineage ends here)."""
+    replace_table(df, path, fmt, **options)
+    return df.sparkSession.read.format(fmt).options(**options).load(path)
+
+
+def nest_and_store(ranked: DataFrame, path: str, key: str, fields: tuple[str, ...], rank_col: str = "rank",
+                   fmt: str = "parquet", **options: str) -> DataFrame:
+    """Store one row per ``key`` with its ordered ``recs`` list; return the long form read back."""
+    from reelrank.operators.topk import nest_ranked
+
+    replace_table(nest_ranked(ranked, key, rank_col, fields), path, fmt, **options)
+    stored = ranked.sparkSession.read.format(fmt).options(**options).load(path)
+    return (stored.select(key, F.posexplode("recs").alias("_pos", "_e"))
+            .select(key, (F.col("_pos") + 1).cast("int").alias(rank_col), *[F.col("_e")[f].alias(f) for f in fields]))
+
+
+def store_neighbour_lists(pairs: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Store ``(mid, neighbor, sim)`` pairs as one row per mid with its ``recs`` list of ``(mid, r)``
+    (highest r first); movies without neighbours get no row. Returns the pairs read back."""
+    lists = (pairs.groupBy("mid")
+             .agg(F.sort_array(F.collect_list(F.struct((-F.col("sim")).alias("k"), F.col("neighbor").alias("n"),
+                                                       F.col("sim").alias("r")))).alias("_l"))
+             .select("mid", F.transform("_l", lambda x: F.struct(x["n"].alias("mid"), x["r"].alias("r"))).alias("recs")))
+    replace_table(lists, path, fmt, **options)
+    stored = pairs.sparkSession.read.format(fmt).options(**options).load(path)
+    return stored.select("mid", F.explode("recs").alias("_e")).select(
+        "mid", F.col("_e.mid").alias("neighbor"), F.col("_e.r").alias("sim"))

@@ -2,15 +2,44 @@
 
 import pytest
 
+from reelrank.operators import catalog as cat_ops
+from reelrank.operators import factorization as fz
+from reelrank.operators import stats as stat_ops
 from reelrank.plans import catalog, offline, quality, realtime, statistics
+from reelrank.sources.tables import read_table
 
-ALL = [statistics.genre_top_movies, statistics.genre_rating_counts, statistics.monthly_top_movies,
-       statistics.average_scores, catalog.search_documents, catalog.movie_profile, quality.orphan_ratings,
-       quality.neighbor_snapshot_issues, realtime.candidate_scores, realtime.similar_candidates,
-       realtime.seed_user_history, offline.user_recommendations, offline.user_recommendations_unseen,
-       offline.item_similarity, offline.predict_ratings]
-TOP_K = [statistics.genre_top_movies, statistics.monthly_top_movies, realtime.seed_user_history,
-         realtime.similar_candidates, offline.user_recommendations]
+
+def genre_top_movies(spark, d):
+    return stat_ops.genre_top_movies(read_table(spark, d, "ratings"), read_table(spark, d, "movies"))
+
+
+def average_scores(spark, d):
+    return stat_ops.average_scores(read_table(spark, d, "ratings"), read_table(spark, d, "movies"))
+
+
+def search_documents(spark, d):
+    return cat_ops.search_documents(read_table(spark, d, "movies"), read_table(spark, d, "tags"))
+
+
+def seed_user_history(spark, d):
+    return realtime.seed_history(read_table(spark, d, "ratings"))
+
+
+def user_recommendations(spark, d):
+    ratings = read_table(spark, d, "ratings")
+    return fz.recommend(fz.stand_in_user_factors(ratings), fz.stand_in_item_factors(read_table(spark, d, "movies")))
+
+
+def item_similarity(spark, d):
+    return fz.similar_items(fz.stand_in_item_factors(read_table(spark, d, "ratings")))
+
+
+ALL = [genre_top_movies, statistics.genre_rating_counts, statistics.monthly_top_movies, average_scores,
+       search_documents, catalog.movie_profile, quality.orphan_ratings, quality.neighbor_snapshot_issues,
+       realtime.candidate_scores, realtime.similar_candidates, seed_user_history, user_recommendations,
+       offline.user_recommendations_unseen, item_similarity, offline.predict_ratings]
+TOP_K = [genre_top_movies, statistics.monthly_top_movies, seed_user_history, realtime.similar_candidates,
+         user_recommendations]
 
 
 def _plan(df) -> str:
@@ -31,6 +60,6 @@ def test_top_k_is_limited_per_group(spark, tiny_dir, query):
 
 
 def test_scans_read_only_needed_columns(spark, tiny_dir):
-    plan = _plan(statistics.genre_top_movies(spark, tiny_dir))
+    plan = _plan(genre_top_movies(spark, tiny_dir))
     assert "ReadSchema: struct<mid:bigint,score:double>" in plan
     assert "ReadSchema: struct<mid:bigint,genres:string>" in plan
