@@ -61,3 +61,57 @@ def test_any_micro_batch_split_and_restart_give_the_same_lists(spark, tiny_dir):
     got = rec.final_recommendations(spark, root)
     assert spark.read.parquet(os.path.join(root, "recs")).select("batch").distinct().count() == 4
     assert_same(got, duck(tiny_dir), sp.STREAM_RECOMMENDATIONS_SQL)
+
+
+def _link_parts(src, inbox, names):
+    for name in names:
+        files = [f for f in os.listdir(os.path.join(src, name)) if f.endswith(".parquet")]
+        os.link(os.path.join(src, name, files[0]), os.path.join(inbox, f"{name}.parquet"))
+
+
+def test_replayed_batch_leaves_the_lists_unchanged(spark, tiny_dir):
+    base = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    src = _split_events(spark, tiny_dir, 2)
+    inbox = os.path.join(base, "inbox")
+    os.makedirs(inbox)
+    _link_parts(src, inbox, ("p0", "p1"))
+    root = os.path.join(base, "recommender")
+    ratings, hist, sims = (read_table(spark, tiny_dir, t) for t in ("ratings", "user_history", "movie_sims"))
+
+    def run():
+        stream = file_stream(spark, inbox, RATING_EVENTS, max_files_per_trigger=1)
+        for q in rec.start_recommender(stream, ratings, hist, sims, root, trigger_options()):
+            q.awaitTermination()
+
+    run()
+    # Simulate a crash after the last batch wrote its tables but before it committed: this run's
+    # own commit marker for batch 1 is removed, so the restart executes batch 1 again.
+    batch_one = os.path.join(root, "recs", "batch=1", "_SUCCESS")
+    first_write = os.stat(batch_one).st_mtime_ns
+    commits = os.path.join(root, "checkpoint", "commits")
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    assert os.stat(batch_one).st_mtime_ns > first_write
+    assert_same(rec.final_recommendations(spark, root), duck(tiny_dir), sp.STREAM_RECOMMENDATIONS_SQL)
+
+
+def test_log_forwarding_survives_a_restart(spark, tiny_dir):
+    from reelrank.sources.schemas import APP_LOG
+    from reelrank.streaming import log_forwarding as lf
+
+    base = tempfile.mkdtemp(prefix="forward-", dir="/tmp")
+    src = os.path.join(base, "src")
+    log = read_table(spark, tiny_dir, "app_log").withColumn("_p", F.pmod("log_id", F.lit(3)))
+    for p in range(3):
+        log.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(os.path.join(src, f"p{p}"))
+    inbox = os.path.join(base, "inbox")
+    os.makedirs(inbox)
+    sink, ck = os.path.join(base, "topic"), os.path.join(base, "checkpoint")
+    for names in (("p0",), ("p1", "p2")):
+        _link_parts(src, inbox, names)
+        stream = file_stream(spark, inbox, APP_LOG, max_files_per_trigger=1)
+        lf.start_log_forwarding(stream, sink, ck, trigger_options()).awaitTermination()
+    got = spark.read.parquet(sink).select("log_id", "payload")
+    assert_same(got, duck(tiny_dir), sp.RATING_LOG_FORWARDING_SQL)
