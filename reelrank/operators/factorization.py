@@ -18,7 +18,7 @@ from reelrank.functions.factors import item_vector, user_vector
 from reelrank.functions.vectors import dot, dot_fixed
 from reelrank.operators import blocked
 from reelrank.operators.topk import top_k
-from reelrank.session import ship_with_tasks
+from reelrank.session import shared_dir, ship_with_tasks
 
 RANK = 10
 ITERATIONS = 1
@@ -115,6 +115,7 @@ def fit_als_wr(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATION
         users = _solve(data, items, "uid", "mid", rank, reg_param)
         items = _solve(data, users, "mid", "uid", rank, reg_param)
         if iterations > 1 and step < iterations - 1:
+            shared_dir(ratings.sparkSession)
             users, items = users.checkpoint(), items.checkpoint()
     return users, items
 

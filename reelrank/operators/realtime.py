@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.events import SIMILARITY_THRESHOLD, above_threshold, flatten_neighbours
 from reelrank.operators.topk import top_k
+from reelrank.session import shared_dir
 
 CANDIDATES = 20
 HISTORY = 20
@@ -140,6 +141,7 @@ def event_positions(events: DataFrame, order: Sequence[str] = ("timestamp", "eve
     """
     ranged = events.repartitionByRange("uid", *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", "uid").orderBy(*order)))
+    shared_dir(events.sparkSession)
     local = local.checkpoint()
     pieces = local.groupBy("_pid", "uid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = pieces.withColumn("_before", F.sum("_n").over(Window.partitionBy("uid").orderBy("_pid")) - F.col("_n"))
