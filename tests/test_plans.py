@@ -63,3 +63,14 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = _plan(genre_top_movies(spark, tiny_dir))
     assert "ReadSchema: struct<mid:bigint,score:double>" in plan
     assert "ReadSchema: struct<mid:bigint,genres:string>" in plan
+
+
+def test_lookup_filter_reaches_the_scan(spark, tiny_dir):
+    df = loader_lookup(spark, tiny_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(uid), EqualTo(uid,3)]" in plan or "In(uid, [3])" in plan
+
+
+def loader_lookup(spark, d):
+    from reelrank.plans import loader
+    return loader.ratings_for_users(spark, d)
