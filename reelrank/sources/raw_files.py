@@ -2,7 +2,8 @@
 
 Each parser splits a line at a literal separator (no quoting), trims every field of characters up
 to U+0020, validates the numeric fields and returns ``(valid, rejected)``: the typed rows and the
-untouched lines that failed, so bad lines are quarantined instead of failing the job.
+untouched lines that failed, so bad lines are quarantined instead of failing the job
+(``on_error='fail'`` instead raises :class:`RejectedInput` on the first bad line).
 """
 
 from __future__ import annotations
@@ -28,14 +29,25 @@ def _split(lines: DataFrame, separator: str, min_fields: int) -> DataFrame:
                         (F.size(parts) >= min_fields).alias("_long_enough"))
 
 
-def _outcome(df: DataFrame, ok: Column, typed: list[Column]) -> tuple[DataFrame, DataFrame]:
+class RejectedInput(ValueError):
+    """Raised in ``on_error='fail'`` mode when a delivery holds a line that fails validation."""
+
+
+def _outcome(df: DataFrame, ok: Column, typed: list[Column], on_error: str = "quarantine"
+             ) -> tuple[DataFrame, DataFrame]:
     flagged = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     valid = flagged.where("_ok").select("line_no", *typed)
     rejected = flagged.where(~F.col("_ok")).select("line_no", "value")
+    if on_error == "fail":
+        first = rejected.orderBy("line_no").limit(1).collect()
+        if first:
+            raise RejectedInput(f"line {first[0]['line_no']} fails validation: {first[0]['value']!r}")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     return valid, rejected
 
 
-def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_movie_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Caret-separated catalog lines -> ``(line_no, mid, name, ..., directors)`` and rejects.
 
     Valid: at least 10 fields and an integer first field; later fields are ignored and an empty
@@ -43,10 +55,10 @@ def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     df = _split(lines, MOVIE_SEPARATOR, 10).withColumn("mid", as_integer(_field(F.col("_p"), 0)))
     typed = [F.col("mid")] + [_field(F.col("_p"), i + 1).alias(c) for i, c in enumerate(MOVIE_FIELDS)]
-    return _outcome(df, F.col("_long_enough") & F.col("mid").isNotNull(), typed)
+    return _outcome(df, F.col("_long_enough") & F.col("mid").isNotNull(), typed, on_error)
 
 
-def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_rating_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """``uid,mid,score,timestamp`` lines -> typed ratings and rejects.
 
     Values are kept as written: scores are not range-checked and millisecond timestamps stay.
@@ -59,10 +71,10 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
           .withColumn("timestamp", as_integer(_field(p, 3))))
     ok = (F.col("_long_enough") & F.col("uid").isNotNull() & F.col("mid").isNotNull()
           & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
-    return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("score"), F.col("timestamp")])
+    return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("score"), F.col("timestamp")], on_error)
 
 
-def parse_tag_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_tag_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """``uid,mid,tag,timestamp`` lines -> typed tags and rejects.
 
     A tag holding a comma shifts the fields: the line is accepted only when the text after that
@@ -76,7 +88,7 @@ def parse_tag_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
           .withColumn("timestamp", as_integer(_field(p, 3))))
     ok = (F.col("_long_enough") & F.col("uid").isNotNull() & F.col("mid").isNotNull()
           & F.col("timestamp").isNotNull())
-    return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("tag"), F.col("timestamp")])
+    return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("tag"), F.col("timestamp")], on_error)
 
 
 def rejected_lines(catalog_lines: DataFrame, rating_lines: DataFrame, tag_lines: DataFrame) -> DataFrame:

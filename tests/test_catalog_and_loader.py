@@ -64,3 +64,15 @@ def test_parser_edge_cases(spark):
     ok, _ = raw_files.parse_movie_lines(movies)
     rows = ok.collect()
     assert len(rows) == 1 and rows[0].name == "A\tB" and rows[0].directors == ""
+
+
+def test_fail_mode_stops_at_the_first_bad_line(spark):
+    import pytest as _pytest
+
+    from reelrank.sources import raw_files
+    # Made-up raw lines for the test: one good rating and a header.
+    lines = spark.createDataFrame([(1, "1,2,4.0,5"), (2, "uid,mid,score,timestamp")], "line_no long, value string")
+    with _pytest.raises(raw_files.RejectedInput, match="line 2"):
+        raw_files.parse_rating_lines(lines, on_error="fail")
+    ok, _ = raw_files.parse_rating_lines(lines.where("line_no = 1"), on_error="fail")
+    assert ok.count() == 1
