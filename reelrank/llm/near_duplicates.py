@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.words import BLANKS, hashed_words, mix, shingles, text_buffers
+from reelrank.llm.words import BLANKS, hashed_words, mix, shingles, small_batches, text_buffers
 from reelrank.session import run_dir, ship_with_tasks, table_path
 from reelrank.sources.store import write_and_read
 
@@ -123,7 +123,7 @@ def _mark(size: int):
     width = 64 * SKETCH_LONGS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = _sets(batch, size)
             bits = np.zeros((len(sets), width), np.uint8)
             for row, s in zip(bits, sets):
@@ -157,7 +157,7 @@ def _frequent_shingles(docs: DataFrame, classes: DataFrame, size: int) -> tuple[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for s in _sets(batch, size):
                 held.append(s)
                 n += len(s)
@@ -210,7 +210,7 @@ def _keys(order, boundary: int, size: int, percent: int):
     """Join keys of every set: single entries near its start, or pairs of them for small sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, df, shift = order.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = _sets(batch, size)
             flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
             short = flat >> np.uint64(shift)
@@ -265,7 +265,7 @@ def _across(lists: DataFrame, classes: DataFrame, components: DataFrame, percent
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar, compared shingle by shingle."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())],
                                              ["id", "items"])
 
@@ -280,7 +280,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    items = write_and_read(_with_ids(docs, ids, "left_semi").mapInArrow(sets, "id long, items binary"),
-                           run_dir(docs.sparkSession, "shingle-sets"))
+    items = _with_ids(docs, ids, "left_semi").mapInArrow(sets, "id long, items binary")
     a, b = (items.select(F.col("id").alias(k), F.col("items").alias(v)) for k, v in (("x", "a"), ("y", "b")))
     return pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long")

@@ -6,6 +6,8 @@ buffer in blocks, so memory stays a small multiple of the batch whatever the len
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -56,6 +58,17 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``size`` bytes, so that work on them fits in a worker."""
+    for batch in batches:
+        _, offsets = text_buffers(batch[column])
+        at = 0
+        while at < len(batch):
+            end = max(int(np.searchsorted(offsets, offsets[at] + size)), at + 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, ...]:
     """Hash, first byte and end byte of every word, and each row's first word number (rows + 1 values)."""
     parts, value = _tables(separators)
