@@ -45,7 +45,7 @@ BLOCK = 512
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """One row of ``WIDTH`` numbers per text: root word shares (of unit length together), then levels."""
+    """One row of ``WIDTH`` numbers per text: root word shares, then levels."""
     data, offsets = text_buffers(texts)
     hashes, _, _, rows = hashed_words(data, offsets, BLANKS)
     count, size = np.diff(rows), np.diff(offsets)
@@ -69,7 +69,7 @@ def features(texts: pa.Array) -> np.ndarray:
               "symbol_share": share[2], "distinct_words": distinct / known, "top_word": words.max(axis=1) / known,
               "same_as_before": np.bincount(row, again, minlength=len(texts)) / known}
     out = np.zeros((len(texts), WIDTH))
-    out[:, :WORDS] = np.sqrt(words / known[:, None])
+    out[:, :WORDS] = np.sqrt(words / known[:, None]) / 2  # structure weighs more than single words
     for k, (name, ends) in enumerate(STATISTICS.items()):
         out[np.arange(len(texts)), WORDS + k * LEVELS + np.searchsorted(ends, values[name], side="right")] = 1
     return out
@@ -87,11 +87,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.weights + pairs / 2, -500, 500)))
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                sample: int = SAMPLE) -> QualityModel:
-    """Fit the model to texts labelled 0 or 1; other labels teach nothing.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
+    """Fit the model to the texts that ``labels`` marks 0 or 1; other labels teach nothing.
 
-    At most ``sample`` rows are used, those with the smallest text hashes, so a rerun fits the same model.
+    At most ``sample`` labels are used, those with the smallest id hashes, so a rerun fits the same model; an id
+    with several labels has the lowest. Only the sampled ids are sent to the texts, which stay where they are.
     Without both labels, every text scores the share of label 1 (0.5 without any label).
     """
     from pyspark.ml.classification import FMClassifier
@@ -105,17 +106,18 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                 out.append({"at": on, "value": x[on]})
         return pa.array(out, pa.struct([("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float64()))]))
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    rows = rows.where("label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(sample)
-    taught = write_and_read(rows.select("label", F.arrow_udf(sparse, "struct<at: array<int>, value: array<double>>")
-                                        ("text").alias("x")), run_dir(labelled.sparkSession, "quality-sample"))
+    chosen = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
+              .agg(F.min(label_col).cast("double").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    vector = F.udf(lambda x: Vectors.sparse(WIDTH, x.at, x.value), VectorUDT())
+    numbers = F.arrow_udf(sparse, "struct<at: array<int>, value: array<double>>")("text")
+    taught = write_and_read(texts.select("label", vector(numbers).alias("features")),
+                            run_dir(docs.sparkSession, "quality-sample")).coalesce(8)
     n, mean = taught.agg(F.count("*"), F.avg("label")).first()
     if not n or mean in (0.0, 1.0):
         share = min(max(mean if n else 0.5, 1e-6), 1 - 1e-6)
         return QualityModel(float(np.log(share / (1 - share))), np.zeros(WIDTH), np.zeros((WIDTH, 1)))
-    vector = F.udf(lambda x: Vectors.sparse(WIDTH, x.at, x.value), VectorUDT())
-    model = FMClassifier(factorSize=4, maxIter=80, stepSize=0.05, regParam=1e-4, seed=7).fit(
-        taught.select("label", vector("x").alias("features")))
+    model = FMClassifier(factorSize=4, maxIter=40, stepSize=0.1, regParam=1e-4, seed=7).fit(taught)
     return QualityModel(model.intercept, model.linear.toArray(), model.factors.toArray())
 
 
@@ -136,9 +138,8 @@ def _held_out() -> Column:
 
 
 def stored_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Model of the labels of four fifths of the documents; a document with several labels has the lowest."""
-    known = labels.where(~_held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    """Model of the labels of four fifths of the documents."""
+    return fit_quality(docs, labels.where(~_held_out()))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -204,7 +204,7 @@ def test_redaction(spark):
 def test_quality_of_held_out_texts(spark, small_dir):
     docs, labels = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("documents", "labels"))
     part = F.col("doc_id") % 4 == 0
-    model = quality.fit_quality(docs.join(labels, "doc_id").where(~part))
+    model = quality.fit_quality(docs, labels.where(~part))
     right = docs.join(labels, "doc_id").where(part).select(
         ((quality.quality_score("text", model) >= 0.3).cast("int") == F.col("quality")).cast("int").alias("r")).agg(F.avg("r"))
     assert right.first()[0] > 0.95
@@ -221,6 +221,6 @@ def test_scoring_equals_the_sum_over_pairs():
 
 
 def test_quality_without_both_labels(spark):
-    rows = spark.createDataFrame([("a", 1), ("b", None), (None, 1)], "text string, quality int")
-    assert quality.fit_quality(rows).score(np.zeros((1, quality.WIDTH)))[0] > 0.99
-    assert quality.fit_quality(rows.limit(0)).score(np.zeros((1, quality.WIDTH)))[0] == pytest.approx(0.5)
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", None), (3, None, 1)], "doc_id long, text string, quality int")
+    assert quality.fit_quality(rows, rows).score(np.zeros((1, quality.WIDTH)))[0] > 0.99
+    assert quality.fit_quality(rows, rows.limit(0)).score(np.zeros((1, quality.WIDTH)))[0] == pytest.approx(0.5)
