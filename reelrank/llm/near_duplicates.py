@@ -161,7 +161,7 @@ def _frequent_shingles(docs: DataFrame, classes: DataFrame, size: int) -> tuple[
             for s in _sets(batch, size):
                 held.append(s)
                 n += len(s)
-                if n >= 1 << 21:
+                if n >= 1 << 20:
                     yield runs(held)
                     held, n = [], 0
         if n:

@@ -35,7 +35,7 @@ SHARD_BYTES = 8 << 20
 #: A word of Latin letters with the blank before it.
 WORD = "[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+"
 #: Encoded pieces that a worker keeps.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 250_000
 SHARD = ("part int, number int, first_key long, last_key long, n_docs long, n_tokens long, id_bytes int, "
          "keys array<long>, bounds binary, index binary, payload binary")
 
