@@ -122,11 +122,11 @@ def merged_history(events: DataFrame, stored: DataFrame, n: int = HISTORY) -> Da
     """A user's newest ``n`` ratings: their events by (timestamp, event_seq) descending, then the
     stored history entries in list order. Returns ``(uid, pos, mid, score)``.
     """
-    ev = events.select("uid", F.lit(0).alias("_src"), (-F.col("timestamp")).alias("_k1"),
-                       (-F.col("event_seq")).alias("_k2"), "mid", "score")
-    st = stored.select("uid", F.lit(1).alias("_src"), F.col("pos").cast("long").alias("_k1"),
+    ev = events.select("uid", F.lit(0).alias("_src"), F.col("timestamp").alias("_k1"),
+                       F.col("event_seq").alias("_k2"), "mid", "score")
+    st = stored.select("uid", F.lit(1).alias("_src"), (-F.col("pos").cast("long")).alias("_k1"),
                        F.lit(0).cast("long").alias("_k2"), "mid", "score")
-    ranked = top_k(ev.unionByName(st), ["uid"], [F.asc("_src"), F.asc("_k1"), F.asc("_k2")], n, "pos")
+    ranked = top_k(ev.unionByName(st), ["uid"], [F.asc("_src"), F.desc("_k1"), F.desc("_k2")], n, "pos")
     return ranked.select("uid", F.col("pos").cast("int"), "mid", "score")
 
 

@@ -92,10 +92,19 @@ def rating_users(ratings: DataFrame) -> DataFrame:
     return ratings.select("uid").distinct()
 
 
-def distinct_raters_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (mergeable, fixed memory per group)."""
+def distinct_raters_approx(ratings: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per movie. The sketch is exact for small groups, merges during
+    aggregation and has a size limit however many raters a movie has."""
     return (ratings.groupBy("mid")
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("raters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", F.lit(registers_log2))).cast("double").alias("raters")))
+
+
+def user_activity_months(ratings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per user: first and last month with a rating, as year x 100 + month, and the number of such months."""
+    months = with_year_month(ratings.select("uid", "timestamp"), zone).select(
+        "uid", F.col("yearmonth").cast("long").alias("m")).distinct()
+    return months.groupBy("uid").agg(F.min("m").alias("first_month"), F.max("m").alias("last_month"),
+                                     F.count("m").alias("active_months"))
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:

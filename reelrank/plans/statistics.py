@@ -88,6 +88,17 @@ def monthly_most_rated(spark: SparkSession, data_dir: str, zone: str = "UTC", ou
     return write_and_read(ordered, out_dir or run_dir(spark, "monthly-most-rated"))
 
 
+USER_ACTIVITY_MONTHS_SQL = f"""
+WITH m AS (SELECT uid, {_YEAR_MONTH} AS ym FROM ratings)
+SELECT uid, min(ym) AS first_month, max(ym) AS last_month, count(DISTINCT ym) AS active_months FROM m GROUP BY uid
+"""
+
+
+def user_activity_months(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """Each user's first, last and number of months with ratings, to pick users for refreshes."""
+    return stats.user_activity_months(read_table(spark, data_dir, "ratings"), zone)
+
+
 def rating_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating tagged with its month through the SQL-registered ``year_month`` function."""
     read_table(spark, data_dir, "ratings").createOrReplaceTempView("ratings")
@@ -127,7 +138,7 @@ def rating_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct raters per movie (HyperLogLog++, 1% standard error)."""
+    """Approximate distinct raters per movie (HyperLogLog, under 1% standard error)."""
     return stats.distinct_raters_approx(read_table(spark, data_dir, "ratings"))
 
 

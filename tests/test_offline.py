@@ -74,3 +74,19 @@ def test_zero_and_nan_vectors_have_no_neighbours(spark):
                                "id long, vec array<double>")
     got = sorted(map(tuple, fz.similar_items(df, rank=2).select("mid", "neighbor").collect()))
     assert got == [(1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("items", [2_000, 100_000])
+def test_signatures_keep_recall_as_the_catalog_grows(items):
+    """Share of the ten best items that a user meets in some bucket, against all items."""
+    import numpy as np
+
+    from reelrank.operators.approximate import hyperplanes, signature_size
+    rng = np.random.default_rng(4)
+    vectors, users = rng.standard_normal((items, 10)), rng.standard_normal((40, 10))
+    bits, tables = signature_size(items, 256)
+    planes = hyperplanes(10, tables, bits)
+    best = np.argsort(-(users @ vectors.T), axis=1)[:, :10]
+    sides = lambda v: np.einsum("tbr,...r->...tb", planes, v) > 0
+    met = (sides(vectors[best]) == sides(users)[:, None]).all(axis=-1).any(axis=-1)
+    assert met.mean() >= 0.9

@@ -109,3 +109,12 @@ def test_event_positions_and_history_with_a_hot_user(spark):
     for r in hist:
         got_hist.setdefault(r.event_seq, []).append((r.pos, r.h, r.s))
     assert {k: [(h, s) for _, h, s in sorted(v)] for k, v in got_hist.items()} == hist_want
+
+
+def test_newest_first_with_the_smallest_possible_timestamp(spark):
+    from reelrank.operators.realtime import merged_history
+    events = spark.createDataFrame([(1, 10, 4.0, -2**63, 1), (1, 11, 4.0, 2**63 - 1, 2), (1, 12, 4.0, -2**63, 3)],
+                                   "uid long, mid long, score double, timestamp long, event_seq long")
+    stored = spark.createDataFrame([(1, 2, 21, 3.0), (1, 1, 20, 3.0)], "uid long, pos int, mid long, score double")
+    got = merged_history(events, stored).orderBy("pos").collect()
+    assert [r.mid for r in got] == [11, 12, 10, 20, 21]

@@ -14,13 +14,14 @@ CASES = [
     ("rating_users", st.rating_users, st.RATING_USERS_SQL),
     ("statistics_refresh", st.statistics_refresh, st.GENRE_TOP_MOVIES_SQL),
     ("movie_rating_histogram", st.movie_rating_histogram, st.MOVIE_RATING_HISTOGRAM_SQL),
+    ("user_activity_months", st.user_activity_months, st.USER_ACTIVITY_MONTHS_SQL),
     ("genre_monthly_trend", st.genre_monthly_trend, st.GENRE_MONTHLY_TREND_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, small_dir, name, query, sql):
-    assert_same(query(spark, small_dir), duck(small_dir), sql) >= 0
+    assert_same(query(spark, small_dir), duck(small_dir), sql) > 0
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
@@ -43,6 +44,19 @@ def test_distinct_raters_within_five_percent(spark, small_dir):
     assert rows and all(abs(r.raters - r.exact) <= 0.05 * r.exact for r in rows)
 
 
+def test_small_groups_of_raters_are_counted_exactly(spark):
+    from reelrank.operators.stats import distinct_raters_approx
+    rows = spark.range(200_000).selectExpr("id % 20000 AS mid", "id * 7919 AS uid")
+    assert distinct_raters_approx(rows).where("abs(raters - 10) > 0.5").count() == 0
+
+
+def test_activity_months_by_hand(spark):
+    from reelrank.operators.stats import user_activity_months
+    rows = spark.createDataFrame([(1, 0), (1, 0), (1, 1260759179), (2, 1260759179)], "uid long, timestamp long")
+    got = sorted(map(tuple, user_activity_months(rows).collect()))
+    assert got == [(1, 197001, 200912, 2), (2, 200912, 200912, 1)]
+
+
 def test_month_is_independent_of_session_zone(spark, small_dir):
     from reelrank.functions.dates import year_month
     old = spark.conf.get("spark.sql.session.timeZone")
