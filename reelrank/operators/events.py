@@ -65,6 +65,16 @@ def parse_rating_events(events: DataFrame, keep: tuple[str, ...] = ("event_seq",
     return valid, invalid
 
 
+def new_ratings(valid: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(event_seq, uid, mid, score, timestamp)`` of valid events that ``ratings`` lacks, each rating once.
+
+    A rating sent again counts once, under its smallest ``event_seq``; another score or time makes another rating.
+    """
+    rating = ["uid", "mid", "score", "timestamp"]
+    return (valid.groupBy(*rating).agg(F.min("event_seq").alias("event_seq")).join(ratings, rating, "left_anti")
+            .select("event_seq", *rating))
+
+
 def _entry_struct(entry: Column, pos: Column) -> Column:
     parts = split_fields(entry, HISTORY_SEPARATOR)
     mid = as_integer(trim_field(F.get(parts, 0)))

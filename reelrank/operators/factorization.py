@@ -1,7 +1,7 @@
 """Explicit-feedback matrix factorisation (ALS) and everything computed from factor tables.
 
 Factor tables are ``(id, vec array<double>)``; the same downstream operators score learned
-factors from :func:`fit_als` and the deterministic stand-in factors of
+factors from :func:`fit_factors` and the deterministic stand-in factors of
 :mod:`reelrank.functions.factors`.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from reelrank.functions.factors import item_vector, user_vector
 from reelrank.functions.vectors import dot, dot_fixed
 from reelrank.operators import blocked
 from reelrank.operators.topk import top_k
-from reelrank.session import shared_dir, ship_with_tasks
+from reelrank.session import shared_dir
 
 RANK = 10
 ITERATIONS = 1
@@ -29,6 +29,8 @@ TOP_K = 10
 TUNING_RANKS = (30, 40, 50, 60, 70)
 TUNING_REG_PARAMS = (1.0, 0.1, 0.01)
 TUNING_ITERATIONS = 5
+# (rank, iterations) compared on held-out ratings: the served model, then a tuned one.
+HOLDOUT_SETTINGS = ((RANK, ITERATIONS), (50, TUNING_ITERATIONS))
 
 
 def stand_in_user_factors(ratings: DataFrame) -> DataFrame:
@@ -39,92 +41,76 @@ def stand_in_item_factors(ids: DataFrame) -> DataFrame:
     return ids.select(F.col("mid").alias("id")).distinct().withColumn("vec", item_vector("id"))
 
 
-def fit_als(ratings: DataFrame, rank: int = RANK, max_iter: int = ITERATIONS, reg_param: float = REG_PARAM,
-            seed: int = SEED, **params) -> ALSModel:
-    """Fit explicit ALS on every rating row (repeats count). Ids must fit in 32 bits."""
-    settings = {"implicitPrefs": False, "nonnegative": False, "coldStartStrategy": "drop", **params}
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, userCol="uid", itemCol="mid",
-              ratingCol="score", **settings)
-    return als.fit(training_input(ratings))
+def short_ids(ratings: DataFrame, column: str, short: str) -> DataFrame:
+    """Each distinct id of ``column`` with its own 32-bit number ``short``: the only ids that Spark ML's ALS takes.
+
+    Row ``k`` of partition ``p`` gets ``k * partitions + p``, so numbering needs no sort. The numbers are
+    checkpointed, as a recomputed partition could hold its ids in another order.
+    """
+    shared_dir(ratings.sparkSession)
+    ids = ratings.select(column).distinct().withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_row", 33)
+    partitions = ids.agg(F.max(part)).first()[0] or 0
+    return ids.select(column, ((F.col("_row") % (1 << 33)) * (partitions + 1) + part).cast("int").alias(short))
 
 
-def training_input(ratings: DataFrame) -> DataFrame:
-    return ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"),
-                          F.col("score").cast("float").alias("score"))
+def training_input(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(user, item, score)`` of every rating row with 32-bit ids, and the tables ``(uid, user)`` and ``(mid, item)``."""
+    users, items = short_ids(ratings, "uid", "user"), short_ids(ratings, "mid", "item")
+    data = ratings.select("uid", "mid", F.col("score").cast("float").alias("score")).join(items, "mid").join(users, "uid")
+    return data.select("user", "item", "score"), users, items
 
 
-def _seeded_noise(id_col: str, j: int, seed: int, scale: float) -> "F.Column":
-    h = F.pmod(F.xxhash64(F.col(id_col), F.lit(j), F.lit(seed)), F.lit(1 << 20)).cast("double")
-    return (h / float(1 << 20) - 0.5) * scale
+def als(rank: int, iterations: int, reg_param: float, seed: int = SEED) -> ALS:
+    return ALS(rank=rank, maxIter=iterations, regParam=reg_param, seed=seed, userCol="user", itemCol="item",
+               ratingCol="score", coldStartStrategy="drop")
 
 
-def _normal_equations(ratings: DataFrame, factors: DataFrame, key: str, other: str, rank: int) -> DataFrame:
-    """Per ``key``: the upper triangle of ``sum(v v^T)``, ``sum(score v)`` and the row count.
+def fit_factors(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg_param: float = REG_PARAM,
+                seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Train explicit ALS on every rating row, repeats too: ``(user_factors, item_factors)`` as ``(id, vec)``.
 
-    Every term is a plain ``sum``, so each map task pre-aggregates its rows: a key holding a
-    third of all ratings still sends one row per task through the shuffle.
+    Training starts from random vectors; a single pass need not predict better than the mean score does.
     """
-    j = ratings.select(key, other, "score").join(factors.select(F.col("id").alias(other), "vec"), other)
-    v = F.col("vec")
-    aggs = [F.sum(v[a] * v[b]).alias(f"g_{a}_{b}") for a in range(rank) for b in range(a, rank)]
-    aggs += [F.sum(F.col("score") * v[a]).alias(f"b_{a}") for a in range(rank)]
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    return j.groupBy(key).agg(*aggs).withColumnRenamed(key, "id")
-
-
-def _solver(rank: int, reg_param: float):
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        for pdf in batches:
-            m = len(pdf)
-            A = np.zeros((m, rank, rank))
-            for a in range(rank):
-                for b in range(a, rank):
-                    A[:, a, b] = A[:, b, a] = pdf[f"g_{a}_{b}"].to_numpy()
-            A += reg_param * pdf["n"].to_numpy(dtype=float)[:, None, None] * np.eye(rank)
-            B = np.stack([pdf[f"b_{a}"].to_numpy() for a in range(rank)], axis=1)
-            x = np.linalg.solve(A, B[..., None])[..., 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "vec": list(x)})
-    return run
-
-
-def _solve(ratings: DataFrame, factors: DataFrame, key: str, other: str, rank: int, reg_param: float) -> DataFrame:
-    eq = _normal_equations(ratings, factors, key, other, rank)
-    return eq.mapInPandas(_solver(rank, reg_param), "id long, vec array<double>")
-
-
-def fit_als_wr(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg_param: float = REG_PARAM,
-               seed: int = SEED, init_scale: float = 0.01) -> tuple[DataFrame, DataFrame]:
-    """Weighted-lambda ALS (Zhou et al., 2008) as Spark joins and aggregates.
-
-    Movie factors start as ``[mean score, small seeded noise...]``; each iteration solves every
-    user's ``(sum y y^T + reg * n_u I) x = sum r y`` against the movie factors, then every movie's
-    against the user factors. Starting from the means makes even a single iteration a useful
-    fit, where a random start needs several. Returns ``(user_factors, item_factors)`` as
-    ``(id, vec array<double>)``; every rating row counts, repeats too.
+    data, users, items = training_input(ratings)
+    model = als(rank, iterations, reg_param, seed).fit(data)
+
+    def by_id(factors: DataFrame, ids: DataFrame, column: str, short: str) -> DataFrame:
+        return (factors.withColumnRenamed("id", short).join(ids, short)
+                .select(F.col(column).alias("id"), F.col("features").cast("array<double>").alias("vec")))
+    return by_id(model.userFactors, users, "uid", "user"), by_id(model.itemFactors, items, "mid", "item")
+
+
+def held_out_ratings(ratings: DataFrame) -> DataFrame:
+    """``(uid, mid, score)`` of the newest row of each user with two movies or more; ties go to the smaller mid, then score."""
+    newest = F.max(F.struct("timestamp", F.bitwise_not("mid").alias("m"), (-F.col("score")).alias("s"))).alias("_n")
+    return (ratings.groupBy("uid").agg(newest, F.min("mid").alias("_a"), F.max("mid").alias("_b")).where("_a <> _b")
+            .select("uid", F.bitwise_not("_n.m").alias("mid"), (-F.col("_n.s")).alias("score")))
+
+
+def holdout_error(ratings: DataFrame, settings: Sequence[tuple[int, int]] = HOLDOUT_SETTINGS,
+                  reg_param: float = REG_PARAM) -> list[tuple]:
+    """Errors on each user's newest rating for models that never saw that user and movie together.
+
+    One tuple per ``(rank, iterations)`` of ``settings``: rank, iterations, reg_param, test_rows, train_rmse,
+    test_rmse, mean_rmse (predicting the mean training score). Movies without training rows aren't tested.
     """
-    data = ratings.select("uid", "mid", F.col("score").cast("double").alias("score"))
-    means = data.groupBy("mid").agg(F.avg("score").alias("m"))
-    items = means.select(F.col("mid").alias("id"),
-                         F.array(F.col("m"), *[_seeded_noise("mid", j, seed, init_scale)
-                                               for j in range(1, rank)]).alias("vec"))
-    users = None
-    for step in range(iterations):
-        users = _solve(data, items, "uid", "mid", rank, reg_param)
-        items = _solve(data, users, "mid", "uid", rank, reg_param)
-        if iterations > 1 and step < iterations - 1:
-            shared_dir(ratings.sparkSession)
-            users, items = users.checkpoint(), items.checkpoint()
-    return users, items
-
-
-def model_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
-    """``(user_factors, item_factors)`` as ``(id bigint, vec array<double>)``."""
-    def conv(df: DataFrame) -> DataFrame:
-        return df.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("vec"))
-    return conv(model.userFactors), conv(model.itemFactors)
+    held = held_out_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    train = ratings.join(held, ["uid", "mid"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tested = held.join(train.select("mid").distinct(), "mid", "left_semi")
+        mean = train.agg(F.avg("score")).first()[0]
+        n, mean_rmse = rmse(tested.withColumn("err", F.col("score") - F.lit(mean))).first()
+        rows = []
+        for rank, iterations in settings:
+            users, items = fit_factors(train, rank, iterations, reg_param)
+            train_rmse, test_rmse = (rmse(predict(part, users, items).withColumn("err", F.col("score") - F.col("prediction")))
+                                     .first()["rmse"] for part in (train, tested))
+            rows.append((rank, iterations, reg_param, n, train_rmse, test_rmse, mean_rmse))
+        return rows
+    finally:
+        train.unpersist()
+        held.unpersist()
 
 
 def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -187,13 +173,6 @@ def similar_items(item_factors: DataFrame, threshold: float = 0.6, rank: int = R
     return blocked.block_cosine_pairs(items, threshold, rank)
 
 
-def training_rmse(model: ALSModel, ratings: DataFrame) -> float:
-    """RMSE of the model's predictions over the rows it was trained on (one error per row)."""
-    pred = model.transform(training_input(ratings))
-    row = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2)).alias("rmse")).first()
-    return float(row["rmse"])
-
-
 def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
              reg_params: Sequence[float] = TUNING_REG_PARAMS, max_iter: int = TUNING_ITERATIONS,
              seed: int = SEED, parallelism: int = 4) -> list[tuple[int, float, float]]:
@@ -207,14 +186,12 @@ def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
 
     from pyspark import inheritable_thread_target
 
-    data = training_input(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_input(ratings)[0].persist(StorageLevel.MEMORY_AND_DISK)
     grid = [(int(r), float(reg)) for r in ranks for reg in reg_params]
 
     def fit_one(setting: tuple[int, float]) -> tuple[int, float, float]:
         r, reg = setting
-        model = ALS(rank=r, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
-                    ratingCol="score", coldStartStrategy="drop").fit(data)
-        pred = model.transform(data)
+        pred = als(r, max_iter, reg, seed).fit(data).transform(data)
         value = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("prediction")) ** 2))).first()[0]
         return r, reg, float(value)
 
@@ -223,6 +200,3 @@ def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
             return pool.map(inheritable_thread_target(data.sparkSession)(fit_one), grid)
     finally:
         data.unpersist()
-
-
-ship_with_tasks(__name__)

@@ -118,16 +118,24 @@ def history_rows(entries: DataFrame) -> DataFrame:
     return entries.select("uid", F.col("mid").alias("h"), F.col("score").alias("s"))
 
 
-def merged_history(events: DataFrame, stored: DataFrame, n: int = HISTORY) -> DataFrame:
+def newest_ratings(events: DataFrame, stored: DataFrame, n: int = HISTORY) -> DataFrame:
     """A user's newest ``n`` ratings: their events by (timestamp, event_seq) descending, then the
-    stored history entries in list order. Returns ``(uid, pos, mid, score)``.
+    stored history entries in list order. Returns ``(uid, pos, mid, score, timestamp, event_seq)``;
+    the last two are null for stored entries.
     """
     ev = events.select("uid", F.lit(0).alias("_src"), F.col("timestamp").alias("_k1"),
                        F.col("event_seq").alias("_k2"), "mid", "score")
     st = stored.select("uid", F.lit(1).alias("_src"), (-F.col("pos").cast("long")).alias("_k1"),
                        F.lit(0).cast("long").alias("_k2"), "mid", "score")
     ranked = top_k(ev.unionByName(st), ["uid"], [F.asc("_src"), F.desc("_k1"), F.desc("_k2")], n, "pos")
-    return ranked.select("uid", F.col("pos").cast("int"), "mid", "score")
+    of_event = F.col("_src") == 0
+    return ranked.select("uid", F.col("pos").cast("int"), "mid", "score", F.when(of_event, F.col("_k1")).alias("timestamp"),
+                         F.when(of_event, F.col("_k2")).alias("event_seq"))
+
+
+def merged_history(events: DataFrame, stored: DataFrame, n: int = HISTORY) -> DataFrame:
+    """:func:`newest_ratings` as ``(uid, pos, mid, score)``."""
+    return newest_ratings(events, stored, n).select("uid", "pos", "mid", "score")
 
 
 def event_positions(events: DataFrame, order: Sequence[str] = ("timestamp", "event_seq")) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog
+from reelrank.operators.events import new_ratings, parse_rating_events
 from reelrank.session import run_dir
 from reelrank.sources import raw_files
 from reelrank.sources.schemas import MOVIE_FIELDS
-from reelrank.sources.store import lookup, replace_table, write_and_read, write_clustered
+from reelrank.sources.store import lookup, replace_table, stored_table, write_and_read, write_clustered
 from reelrank.sources.tables import read_table
 
 _TRIM = r"regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -134,10 +135,10 @@ def load_catalog(catalog_lines: DataFrame, rating_lines: DataFrame, tag_lines: D
     return p
 
 
-def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the loader on the three raw files and return the published search documents."""
     paths = load_catalog(read_table(spark, data_dir, "catalog_lines"), read_table(spark, data_dir, "rating_lines"),
-                         read_table(spark, data_dir, "tag_lines"), run_dir(spark, "catalog-load"))
+                         read_table(spark, data_dir, "tag_lines"), out_dir or run_dir(spark, "catalog-load"))
     return spark.read.parquet(paths["search_index"])
 
 
@@ -150,14 +151,41 @@ def store_for_lookups(df: DataFrame, out_dir: str, keys: Iterable[str]) -> dict[
     return paths
 
 
-def ratings_for_users(spark: SparkSession, data_dir: str, users: Iterable[int] = (3,)) -> DataFrame:
+def ratings_for_users(spark: SparkSession, data_dir: str, users: Iterable[int] = (3,),
+                      out_dir: str | None = None) -> DataFrame:
     """All stored ratings of the given users, answered from the copy clustered by uid."""
-    paths = store_for_lookups(read_table(spark, data_dir, "ratings"), run_dir(spark, "ratings-store"),
-                              ("uid", "mid"))
+    paths = store_for_lookups(read_table(spark, data_dir, "ratings"),
+                              out_dir or run_dir(spark, "ratings-store"), ("uid", "mid"))
     return lookup(spark, paths["uid"], "uid", users).select("uid", "mid", "score", "timestamp")
 
 
-def tags_for_movies(spark: SparkSession, data_dir: str, movies: Iterable[int] = (7,)) -> DataFrame:
+def tags_for_movies(spark: SparkSession, data_dir: str, movies: Iterable[int] = (7,),
+                    out_dir: str | None = None) -> DataFrame:
     """All stored tags of the given movies, answered from the copy clustered by mid."""
-    paths = store_for_lookups(read_table(spark, data_dir, "tags"), run_dir(spark, "tags-store"), ("mid", "uid"))
+    paths = store_for_lookups(read_table(spark, data_dir, "tags"), out_dir or run_dir(spark, "tags-store"),
+                              ("mid", "uid"))
     return lookup(spark, paths["mid"], "mid", movies).select("uid", "mid", "tag", "timestamp")
+
+
+def merge_events(events: DataFrame, stored: str, added: str, rejected: str) -> DataFrame:
+    """Append the ratings that ``events`` bring to the table at ``stored``; returns the rows added.
+
+    They are written to ``added`` first, and payloads that don't parse to ``rejected``. Ratings already stored are
+    left out, so a run repeated after a failure or a replay adds nothing twice.
+    """
+    spark = events.sparkSession
+    valid, invalid = parse_rating_events(events)
+    replace_table(invalid, rejected)
+    fresh = write_and_read(new_ratings(valid, spark.read.parquet(stored)), added)
+    fresh.drop("event_seq").write.mode("append").parquet(stored)
+    return fresh
+
+
+def merge_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring streamed ratings into the ratings table under ``out_dir``, a copy of the stored one at first."""
+    root = out_dir or run_dir(spark, "merged-ratings")
+    stored = os.path.join(root, "ratings")
+    if stored_table(spark, stored) is None:
+        replace_table(read_table(spark, data_dir, "ratings"), stored)
+    return merge_events(read_table(spark, data_dir, "rating_events"), stored, os.path.join(root, "added"),
+                        os.path.join(root, "rejected_events"))

@@ -116,19 +116,20 @@ def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- learned factor jobs -------------------------------------------------------------------
-def als_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """User and movie factor vectors of rank-10 ALS trained on all ratings (1 iteration, seed 42).
+def als_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                iterations: int = fz.ITERATIONS) -> DataFrame:
+    """User and movie factor vectors of rank-10 ALS trained on all ratings with a fixed seed.
 
     The factor table is stored for the downstream scoring jobs and returned from storage.
     """
-    users, items = fz.fit_als_wr(read_table(spark, data_dir, "ratings"))
+    users, items = fz.fit_factors(read_table(spark, data_dir, "ratings"), iterations=iterations)
     return write_and_read(fz.factor_table(users, items), out_dir or run_dir(spark, "factors"))
 
 
 def als_item_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Movie neighbour table from learned factors: pairs with cosine above 0.6, stored one row per movie."""
     root = out_dir or run_dir(spark, "als-similarity")
-    _, items = fz.fit_als_wr(read_table(spark, data_dir, "ratings"))
+    _, items = fz.fit_factors(read_table(spark, data_dir, "ratings"))
     stored = write_and_read(items, os.path.join(root, "item_factors"))
     return store_neighbour_lists(fz.similar_items(stored), os.path.join(root, "movie_recs"))
 
@@ -142,7 +143,7 @@ def offline_tables(ratings: DataFrame, movies: DataFrame, out_dir: str, k: int =
     * ``factors``: the learned factor table, kept for downstream scoring.
     """
     spark = ratings.sparkSession
-    users, items = fz.fit_als_wr(ratings)
+    users, items = fz.fit_factors(ratings)
     p = {n: os.path.join(out_dir, n) for n in ("factors", "user_recs", "movie_recs")}
     replace_table(fz.factor_table(users, items), p["factors"], fmt, **options)
     stored = spark.read.format(fmt).load(p["factors"])
@@ -155,10 +156,10 @@ def offline_tables(ratings: DataFrame, movies: DataFrame, out_dir: str, k: int =
     return p
 
 
-def offline_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the offline job and return the per-user top-ten lists in long form."""
     paths = offline_tables(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"),
-                           run_dir(spark, "offline"))
+                           out_dir or run_dir(spark, "offline"))
     nested = spark.read.parquet(paths["user_recs"])
     return (nested.select("uid", F.posexplode("recs").alias("pos", "e"))
             .select("uid", (F.col("pos") + 1).cast("int").alias("rank"), "e.mid", "e.r"))
@@ -170,3 +171,10 @@ def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     best = min(range(len(results)), key=lambda i: (results[i][2], i))
     rows = [(r, reg, err, i == best) for i, (r, reg, err) in enumerate(results)]
     return spark.createDataFrame(rows, "rank int, reg_param double, rmse double, best boolean")
+
+
+def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the served and of a tuned model on each user's newest rating, which training leaves out."""
+    return spark.createDataFrame(fz.holdout_error(read_table(spark, data_dir, "ratings")),
+                                 "rank int, iterations int, reg_param double, test_rows long, train_rmse double, "
+                                 "test_rmse double, mean_rmse double")

@@ -172,11 +172,11 @@ def refresh_statistics(ratings: DataFrame, movies: DataFrame, out_dir: str, zone
     return paths
 
 
-def statistics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistics_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The statistics job: refresh all four tables, then return the genre top ten in long form."""
     ratings = read_table(spark, data_dir, "ratings")
     movies = read_table(spark, data_dir, "movies")
-    paths = refresh_statistics(ratings, movies, run_dir(spark, "statistics"))
+    paths = refresh_statistics(ratings, movies, out_dir or run_dir(spark, "statistics"))
     nested = spark.read.parquet(paths["genre_top_movies"])
     return (nested.select("genre", F.posexplode("recs").alias("pos", "e"))
             .select("genre", (F.col("pos") + 1).cast("int").alias("rank"), "e.mid", "e.avg"))

@@ -7,12 +7,16 @@ directory, drains the source, stops, and returns the table the stream maintains.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.plans import realtime as rsql
+from reelrank.plans.loader import load_catalog
+from reelrank.plans.offline import offline_tables
 from reelrank.session import run_dir
+from reelrank.sources.store import write_and_read
 from reelrank.sources.tables import read_table
 from reelrank.streaming import log_forwarding as lf
 from reelrank.streaming import recommender as rec
@@ -86,16 +90,30 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.final_recommendations(spark, root)
 
 
+def _compacted(spark: SparkSession, data_dir: str, label: str) -> tuple[str, int]:
+    """Replay the rating events and compact the state; returns its folder and the last batch."""
+    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), (), label)
+    last = spark.read.parquet(os.path.join(root, "events")).agg(F.max("batch")).first()[0]
+    last = -1 if last is None else int(last)
+    rec.compact_state(spark, root, last)
+    return root, last
+
+
+def compact_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender's state after the event stream, one row per user: newest ratings and number of movies seen."""
+    return rec.compacted_users(spark, *_compacted(spark, data_dir, "stream-state"))
+
+
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-user recent-rating state after the event stream: ``(uid, pos, mid, score)``."""
-    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), (), "stream-history")
-    return rec.final_history(spark, root, read_table(spark, data_dir, "user_history"))
+    users = rec.compacted_users(spark, *_compacted(spark, data_dir, "stream-history"))
+    return (users.select("uid", F.posexplode("recent").alias("pos", "e"))
+            .select("uid", (F.col("pos") + 1).cast("int").alias("pos"), "e.mid", "e.score"))
 
 
 def stream_seen_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final seen set after the event stream, with each pair's source."""
-    root = _replay(spark, data_dir, table_stream(spark, data_dir, "rating_events"), (), "stream-seen")
-    return rec.final_seen_pairs(spark, root, read_table(spark, data_dir, "ratings"))
+    return rec.seen_pairs(spark, *_compacted(spark, data_dir, "stream-seen"))
 
 
 def stream_recommendations_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +138,18 @@ def log_to_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     root2 = _replay(spark, data_dir, events, ("recs",), "log-to-recs-stage2")
     return rec.final_recommendations(spark, root2)
 
+
+def load_to_stream_recs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw files, train on them, and let the event stream recommend from the learned neighbour table.
+
+    Every table lies under ``out_dir`` and a further run replaces it; each run's stream keeps its own state.
+    """
+    root = out_dir or run_dir(spark, "system")
+    loaded = load_catalog(*(read_table(spark, data_dir, t) for t in ("catalog_lines", "rating_lines", "tag_lines")), root)
+    ratings = spark.read.parquet(loaded["ratings"])
+    learned = offline_tables(ratings, spark.read.parquet(loaded["movies"]), root)
+    state = os.path.join(root, "streams", uuid.uuid4().hex[:12])
+    _await(rec.start_recommender(table_stream(spark, data_dir, "rating_events"), ratings,
+                                 read_table(spark, data_dir, "user_history"), spark.read.parquet(learned["movie_recs"]),
+                                 state, trigger_options()))
+    return write_and_read(rec.final_recommendations(spark, state), os.path.join(root, "stream_recs"))

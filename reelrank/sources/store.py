@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,16 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
     df.write.format(fmt).mode("overwrite").options(**options).save(path)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where none has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None = None,
                     fmt: str = "parquet", **options: str) -> None:
     """Replace the table at ``path`` with rows range-partitioned and sorted by ``key``.

@@ -4,14 +4,17 @@ Rating events arrive as ``uid|mid|score|timestamp`` payloads. One streaming quer
 ``foreachBatch`` over each micro-batch:
 
 1. invalid payloads go to a quarantine table;
-2. valid events are appended to the *event log*, the recommender's durable per-user state. It is
-   partitioned by batch id and by user bucket (``pmod(xxhash64(uid), user_buckets)``) and sorted by
-   uid inside each file; the stored ratings get the same per-user layout once, at start-up, as the
-   seen-set table;
-3. for the users touched by the batch, only their buckets are read back (the join on the bucket
-   column lets Spark prune the other partitions), and each user's history (newest events, then the
-   stored list), newest event, seen set and new list are recomputed with the batch operators of
-   :mod:`reelrank.operators.realtime`; the list is upserted under the batch id.
+2. valid events are appended to the *event log*, partitioned by batch id and by user bucket
+   (``pmod(xxhash64(uid), user_buckets)``) and sorted by uid inside each file;
+3. the state of the users in the batch is read back: the newest snapshot plus the log since then,
+   only the buckets that hold these users. Each user's history, newest event, seen set and new list
+   come from the batch operators of :mod:`reelrank.operators.realtime`; the list is upserted under
+   the batch id.
+
+A *snapshot* holds each user's newest ratings and every seen pair. The first one comes from the
+stored ratings and history lists; every ``snapshot_every`` batches the stream writes the next, and
+from then on reads neither older snapshots nor older log folders, which may be expired. A snapshot
+counts once it is listed in ``snapshots/complete``, which is written last.
 
 Every write replaces a folder named by the batch id and every read takes batch ids up to the
 current one, so a replayed batch rewrites the same files and events are never applied twice. A
@@ -29,12 +32,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators import events as ev
 from reelrank.operators import realtime as rt
-from reelrank.sources.store import latest_per_key
+from reelrank.operators.topk import nest_ranked
+from reelrank.sources.store import latest_per_key, stored_table
 
 USER_BUCKETS = 64
+SNAPSHOT_EVERY = 100
 EVENT_LOG_SCHEMA = ("uid long, mid long, score double, timestamp long, event_seq long, "
                     "batch long, ub int")
-SEEN_SCHEMA = "uid long, mid long, ub int"
+USERS_SCHEMA = ("uid long, recent array<struct<mid: long, score: double, timestamp: long, event_seq: long>>, "
+                "ub int")
+SEEN_SCHEMA = "uid long, mid long, stored boolean, streamed boolean, ub int"
 
 
 def user_bucket(uid: str, buckets: int):
@@ -48,7 +55,7 @@ class RecommenderTables:
         self.root = root
         self.quarantine = os.path.join(root, "quarantine")
         self.events = os.path.join(root, "events")
-        self.stored_seen = os.path.join(root, "stored_seen")
+        self.snapshots = os.path.join(root, "snapshots", "complete")
         self.recs = os.path.join(root, "recs")
         self.neighbours = os.path.join(root, "neighbours")
         self.lookup = os.path.join(root, "lookup")
@@ -57,6 +64,9 @@ class RecommenderTables:
     def batch_path(self, table: str, batch_id: int) -> str:
         return os.path.join(table, f"batch={batch_id}")
 
+    def snapshot_path(self, table: str, batch_id: int) -> str:
+        return os.path.join(self.root, "snapshots", table, f"upto={batch_id}")
+
 
 def snapshot_similarity(sims: DataFrame, tables: RecommenderTables) -> None:
     """Write the neighbour lists and the similarity lookup once, at start-up (stream-static joins)."""
@@ -64,13 +74,6 @@ def snapshot_similarity(sims: DataFrame, tables: RecommenderTables) -> None:
     rt.similarity_lookup(sims).write.mode("overwrite").parquet(tables.lookup)
 
 
-def snapshot_stored_seen(ratings: DataFrame, tables: RecommenderTables, buckets: int) -> None:
-    """Store the rated (uid, mid) pairs once, partitioned by user bucket and sorted by uid."""
-    pairs = ratings.select("uid", "mid").distinct().withColumn("ub", user_bucket("uid", buckets))
-    (pairs.repartitionByRange("ub", "uid", "mid").sortWithinPartitions("ub", "uid", "mid")
-     .write.mode("overwrite").partitionBy("ub").parquet(tables.stored_seen))
-
-
 def _write_batch(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Replace one batch folder; with ``partition``, rows are range-split by (partition, uid, ...)
     so a very active user spreads over several files of their bucket."""
@@ -81,23 +84,94 @@ def _write_batch(df: DataFrame, path: str, partition: str | None = None) -> None
     writer.parquet(path)
 
 
-def event_log(spark: SparkSession, tables: RecommenderTables, upto: int | None = None) -> DataFrame:
-    log = spark.read.schema(EVENT_LOG_SCHEMA).parquet(tables.events)
-    return log if upto is None else log.where(F.col("batch") <= upto)
+def event_log(spark: SparkSession, tables: RecommenderTables, after: int, upto: int) -> DataFrame:
+    """Valid events of the batches ``after + 1`` to ``upto``; other batches' folders aren't even listed."""
+    paths = [tables.batch_path(tables.events, b) for b in range(after + 1, upto + 1)]
+    if not paths:
+        return spark.createDataFrame([], EVENT_LOG_SCHEMA)
+    return spark.read.schema(EVENT_LOG_SCHEMA).option("basePath", tables.events).parquet(*paths)
+
+
+def latest_snapshot(spark: SparkSession, tables: RecommenderTables, upto: int) -> int | None:
+    """The last batch of the newest complete snapshot that holds no batch after ``upto``; -1 is the first snapshot."""
+    complete = stored_table(spark, tables.snapshots)
+    return None if complete is None else complete.where(F.col("upto") <= upto).agg(F.max("upto")).first()[0]
+
+
+def _write_snapshot(tables: RecommenderTables, upto: int, users: DataFrame, recent: DataFrame, seen: DataFrame,
+                    buckets: int) -> None:
+    """Store the state of all ``users``: their ``recent`` ratings (``uid, pos, ...``) and ``seen`` pairs."""
+    fields = ("mid", "score", "timestamp", "event_seq")
+    nested = nest_ranked(recent, "uid", "pos", fields, "recent")
+    full = users.join(nested, "uid", "left").withColumn(
+        "recent", F.coalesce("recent", F.array().cast(nested.schema["recent"].dataType)))
+    for name, table, order in (("users", full, ["uid"]), ("seen", seen, ["uid", "mid"])):
+        (table.withColumn("ub", user_bucket("uid", buckets)).repartitionByRange("ub", *order)
+         .sortWithinPartitions("ub", *order).write.mode("overwrite").partitionBy("ub")
+         .parquet(tables.snapshot_path(name, upto)))
+    users.sparkSession.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(tables.snapshots)
+
+
+def first_snapshot(ratings: DataFrame, stored_history: DataFrame, tables: RecommenderTables, n: int = rt.HISTORY,
+                   buckets: int = USER_BUCKETS) -> None:
+    """Start the state from the stored ratings and history lists, unless the deployment has a state already."""
+    if latest_snapshot(ratings.sparkSession, tables, -1) is not None:
+        return
+    seen = ratings.select("uid", "mid").distinct().select("uid", "mid", F.lit(True).alias("stored"),
+                                                          F.lit(False).alias("streamed"))
+    recent = ev.recent_ratings(stored_history, n).withColumns(
+        {"timestamp": F.lit(None).cast("long"), "event_seq": F.lit(None).cast("long")})
+    users = ratings.select("uid").unionByName(stored_history.select("uid")).distinct()
+    _write_snapshot(tables, -1, users, recent, seen, buckets)
+
+
+def user_state(spark: SparkSession, tables: RecommenderTables, upto: int, buckets: list[int] | None = None
+               ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """State after batch ``upto``, of all users or those in ``buckets``: ``(users, events, stored, seen)``.
+
+    ``events`` are those that can still be among a user's newest; ``stored`` are history-list entries
+    ``(uid, pos, mid, score)``; ``seen`` has ``(uid, mid, stored, streamed)``, a pair once or more.
+    """
+    base = latest_snapshot(spark, tables, upto)
+    tables_read = (spark.read.schema(USERS_SCHEMA).parquet(tables.snapshot_path("users", base)),
+                   spark.read.schema(SEEN_SCHEMA).parquet(tables.snapshot_path("seen", base)),
+                   event_log(spark, tables, base, upto))
+    if buckets is not None:
+        tables_read = tuple(t.where(F.col("ub").isin(buckets)) for t in tables_read)
+    users, seen, log = tables_read
+    entries = users.select("uid", F.posexplode("recent").alias("pos", "e")).select("uid", "pos", "e.*")
+    fields = ["uid", "mid", "score", "timestamp", "event_seq"]
+    events = entries.where("event_seq is not null").select(*fields).unionByName(log.select(*fields))
+    stored = entries.where("event_seq is null").select("uid", "pos", "mid", "score")
+    streamed = log.select("uid", "mid", F.lit(False).alias("stored"), F.lit(True).alias("streamed"))
+    return (users.select("uid").unionByName(log.select("uid")).distinct(), events, stored,
+            seen.drop("ub").unionByName(streamed))
+
+
+def compact_state(spark: SparkSession, root: str, upto: int, n: int = rt.HISTORY, buckets: int = USER_BUCKETS) -> None:
+    """Write the snapshot after batch ``upto``, which must be committed; nothing to do where it exists.
+
+    Keeping the newest ``n`` ratings loses nothing: a late event either is newer than one of them or
+    could not enter the history anyway.
+    """
+    tables = RecommenderTables(root)
+    if latest_snapshot(spark, tables, upto) == upto:
+        return
+    users, events, stored, seen = user_state(spark, tables, upto)
+    pairs = seen.groupBy("uid", "mid").agg(F.bool_or("stored").alias("stored"), F.bool_or("streamed").alias("streamed"))
+    _write_snapshot(tables, upto, users, rt.newest_ratings(events, stored, n), pairs, buckets)
 
 
-def score_users(touched: DataFrame, events: DataFrame, stored_history: DataFrame, seen: DataFrame,
+def score_users(touched: DataFrame, events: DataFrame, stored: DataFrame, seen: DataFrame,
                 neighbours: DataFrame, lookup: DataFrame, n_history: int = rt.HISTORY,
                 n_candidates: int = rt.CANDIDATES) -> DataFrame:
     """New lists for ``touched`` users from all their events: ``(uid, recs array<struct<mid, r>>)``.
 
-    ``events``, ``seen`` (stored rated pairs) and ``stored_history`` need only cover these users.
+    ``events``, ``stored`` (history-list entries) and ``seen`` (rated pairs) cover these users only.
     """
     triggers = rt.latest_event(events)
-    stored = ev.recent_ratings(stored_history.join(touched, "uid", "left_semi"), n_history)
     hist = rt.merged_history(events, stored, n_history)
-    rated = seen.select("uid", "mid").unionByName(events.select("uid", "mid"))
-    cands = rt.candidates(triggers, neighbours, rated, n=n_candidates)
+    cands = rt.candidates(triggers, neighbours, seen, n=n_candidates)
     scored = rt.score_candidates(cands, rt.history_rows(hist), lookup)
     return rt.ranked_lists(scored, touched)
 
@@ -105,19 +179,23 @@ def score_users(touched: DataFrame, events: DataFrame, stored_history: DataFrame
 def start_recommender(events: DataFrame, ratings: DataFrame, stored_history: DataFrame, sims: DataFrame,
                       root: str, trigger: dict, outputs: tuple[str, ...] = ("recs",),
                       n_history: int = rt.HISTORY, n_candidates: int = rt.CANDIDATES,
-                      user_buckets: int = USER_BUCKETS) -> list[StreamingQuery]:
+                      user_buckets: int = USER_BUCKETS, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Start the recommender over a stream of raw ``(event_seq, arrived_at, payload)`` records.
 
-    The event log (history and seen-set state) and the quarantine are always kept; ``outputs``
-    containing ``'recs'`` also maintains the per-user lists.
+    The state and the quarantine are always kept; ``outputs`` containing ``'recs'`` also maintains
+    the per-user lists. A restart under the same ``root`` goes on from the state kept there;
+    ``ratings`` and ``stored_history`` count at the first start only.
     """
     tables = RecommenderTables(root)
+    first_snapshot(ratings, stored_history, tables, n_history, user_buckets)
     if "recs" in outputs:
         snapshot_similarity(sims, tables)
-        snapshot_stored_seen(ratings, tables, user_buckets)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # Earlier batches are committed by now, so they may enter a snapshot.
+        if batch_id and batch_id % snapshot_every == 0:
+            compact_state(session, root, batch_id - 1, n_history, user_buckets)
         batch.persist()
         try:
             valid, invalid = ev.parse_rating_events(batch)
@@ -126,11 +204,10 @@ def start_recommender(events: DataFrame, ratings: DataFrame, stored_history: Dat
                                  user_bucket("uid", user_buckets).alias("ub"))
             _write_batch(fresh, tables.batch_path(tables.events, batch_id), partition="ub")
             if "recs" in outputs:
-                touched = fresh.select("ub", "uid").distinct()
-                mine = event_log(session, tables, batch_id).join(touched, ["ub", "uid"], "left_semi")
-                seen = (session.read.schema(SEEN_SCHEMA).parquet(tables.stored_seen)
-                        .join(touched, ["ub", "uid"], "left_semi"))
-                lists = score_users(touched.select("uid"), mine, stored_history, seen,
+                touched = fresh.select("uid").distinct()
+                buckets = [row["ub"] for row in fresh.select("ub").distinct().collect()]
+                _, *state = user_state(session, tables, batch_id, buckets)
+                lists = score_users(touched, *(part.join(touched, "uid", "left_semi") for part in state),
                                     session.read.parquet(tables.neighbours), session.read.parquet(tables.lookup),
                                     n_history, n_candidates)
                 _write_batch(lists.select("uid", rt.recs_text(F.col("recs")).alias("recs")),
@@ -150,19 +227,20 @@ def final_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("uid", rt.parse_recs_text(F.col("recs")).alias("recs"))
 
 
-def final_history(spark: SparkSession, root: str, stored_history: DataFrame, n: int = rt.HISTORY) -> DataFrame:
-    """Each user's current history: streamed events newest first, then stored entries; first ``n``."""
-    events = event_log(spark, RecommenderTables(root))
-    return rt.merged_history(events, ev.recent_ratings(stored_history, n), n)
+def compacted_users(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """Every user after the snapshot of batch ``upto``: ``(uid, recent, seen)``, ``seen`` being the number of movies rated."""
+    tables = RecommenderTables(root)
+    counts = (spark.read.schema(SEEN_SCHEMA).parquet(tables.snapshot_path("seen", upto))
+              .groupBy("uid").agg(F.count(F.lit(1)).alias("seen")))
+    users = spark.read.schema(USERS_SCHEMA).parquet(tables.snapshot_path("users", upto))
+    return users.join(counts, "uid", "left").select("uid", "recent", F.coalesce("seen", F.lit(0)).cast("long").alias("seen"))
 
 
-def final_seen_pairs(spark: SparkSession, root: str, ratings: DataFrame) -> DataFrame:
-    """Every rated (uid, mid) with its source: 'stored', 'stream' or 'both'."""
-    stream = event_log(spark, RecommenderTables(root)).select("uid", "mid").distinct().withColumn("_s", F.lit(True))
-    stored = ratings.select("uid", "mid").distinct().withColumn("_r", F.lit(True))
-    both = stored.join(stream, ["uid", "mid"], "full")
-    source = F.when(F.col("_r").isNull(), "stream").when(F.col("_s").isNull(), "stored").otherwise("both")
-    return both.select("uid", "mid", source.alias("source"))
+def seen_pairs(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """Every rated (uid, mid) in the snapshot of batch ``upto`` with its source: 'stored', 'stream' or 'both'."""
+    source = F.when(~F.col("streamed"), "stored").when(~F.col("stored"), "stream").otherwise("both")
+    return (spark.read.schema(SEEN_SCHEMA).parquet(RecommenderTables(root).snapshot_path("seen", upto))
+            .select("uid", "mid", source.alias("source")))
 
 
 def start_arrival_order_recommender(events: DataFrame, ratings: DataFrame, stored_history: DataFrame,

@@ -2,13 +2,21 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from reelrank.operators import factorization as fz
 from reelrank.plans import offline as op
 from reelrank.sources.tables import read_table
 
 
-def test_als_factors_cover_every_id_and_beat_the_mean(spark, small_dir):
+def _with_vectors(ratings, factors):
+    u = factors.where("side = 'user'").select(F.col("id").alias("uid"), F.col("features").alias("u"))
+    i = factors.where("side = 'item'").select(F.col("id").alias("mid"), F.col("features").alias("i"))
+    return ratings.join(u, "uid").join(i, "mid").select("uid", "mid", "score", "u", "i").toPandas()
+
+
+def test_als_factors_cover_every_id_and_fit_the_users(spark, small_dir):
     ratings = read_table(spark, small_dir, "ratings")
     f = op.als_factors(spark, small_dir).cache()
     users = {r.id for r in f.where("side = 'user'").collect()}
@@ -17,14 +25,39 @@ def test_als_factors_cover_every_id_and_beat_the_mean(spark, small_dir):
     assert items == {r.mid for r in ratings.select("mid").distinct().collect()}
     assert f.count() == len(users) + len(items)
     assert all(len(r.features) == 10 and all(math.isfinite(x) for x in r.features) for r in f.collect())
-    u = f.where("side = 'user'").select(F.col("id").alias("uid"), F.col("features").alias("u"))
-    i = f.where("side = 'item'").select(F.col("id").alias("mid"), F.col("features").alias("i"))
-    mean = ratings.agg(F.avg("score")).first()[0]
-    pred = ratings.join(u, "uid").join(i, "mid").withColumn(
-        "p", F.aggregate(F.zip_with("u", "i", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b))
-    model_rmse, base_rmse = pred.agg(F.sqrt(F.avg((F.col("score") - F.col("p")) ** 2)),
-                                     F.sqrt(F.avg((F.col("score") - F.lit(mean)) ** 2))).first()
-    assert model_rmse < base_rmse
+    # Each user vector solves its regularised least squares: the gradient of the loss vanishes.
+    for _, rows in _with_vectors(ratings.where("uid % 50 = 3"), f).groupby("uid"):
+        u, i = rows["u"].iloc[0], np.stack(rows["i"])
+        gradient = i.T @ (i @ u - rows["score"].to_numpy()) + 0.01 * len(rows) * np.asarray(u)
+        assert np.abs(gradient).max() < 1e-3 * len(rows) * (1 + np.abs(i).max()) ** 2
+
+
+def test_five_passes_beat_the_mean_score(spark, small_dir):
+    rows = _with_vectors(read_table(spark, small_dir, "ratings"), op.als_factors(spark, small_dir, iterations=5))
+    predicted = (np.stack(rows["u"]) * np.stack(rows["i"])).sum(axis=1)
+    assert ((rows["score"] - predicted) ** 2).mean() < rows["score"].var()
+
+
+def test_factors_of_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    rows = [(far + u, -far - m, float(1 + (u + m) % 5), 0) for u in range(12) for m in range(8)]
+    users, items = fz.fit_factors(spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long"))
+    assert {r.id for r in users.collect()} == {r[0] for r in rows}
+    assert {r.id for r in items.collect()} == {r[1] for r in rows}
+
+
+def test_the_newest_rating_is_held_out(spark):
+    rows = [(1, 5, 3.0, 10), (1, 6, 4.0, 20), (1, 4, 2.0, 20), (1, 4, 1.5, 20), (2, 5, 3.0, 10), (2, 5, 1.0, 30)]
+    held = fz.held_out_ratings(spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long"))
+    assert [tuple(r) for r in held.collect()] == [(1, 4, 1.5)]
+
+
+def test_holdout_errors(spark, tiny_dir):
+    served, tuned = op.als_holdout_error(spark, tiny_dir).orderBy("rank").collect()
+    assert (served.rank, served.iterations, tuned.rank, tuned.iterations) == (10, 1, 50, 5)
+    assert served.test_rows == tuned.test_rows > 0 and served.mean_rmse == tuned.mean_rmse
+    assert tuned.train_rmse < served.train_rmse
+    assert all(r.train_rmse < r.test_rmse < math.inf for r in (served, tuned))
 
 
 def test_als_item_similarity_is_symmetric_and_bounded(spark, small_dir):
@@ -32,6 +65,7 @@ def test_als_item_similarity_is_symmetric_and_bounded(spark, small_dir):
     rated = {r.mid for r in read_table(spark, small_dir, "ratings").select("mid").distinct().collect()}
     sims = {(r.mid, r.neighbor): r.sim for r in rows}
     assert len(sims) == len(rows) and rows
+    assert len(rows) < 0.3 * len(rated) ** 2
     for (a, b), s in sims.items():
         assert a != b and a in rated and b in rated
         assert 0.6 < s <= 1 + 1e-9

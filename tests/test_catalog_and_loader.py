@@ -3,6 +3,7 @@ import pytest
 from reelrank.plans import catalog as ca
 from reelrank.plans import loader as ld
 from reelrank.plans import quality as qu
+from reelrank.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -76,3 +77,19 @@ def test_fail_mode_stops_at_the_first_bad_line(spark):
         raw_files.parse_rating_lines(lines, on_error="fail")
     ok, _ = raw_files.parse_rating_lines(lines.where("line_no = 1"), on_error="fail")
     assert ok.count() == 1
+
+
+def test_merging_events_adds_each_new_rating_once(spark, tiny_dir, tmp_path):
+    from reelrank.plans.realtime import PARSE_RATING_EVENTS_SQL
+
+    expected = (f"SELECT min(event_seq) AS event_seq, uid, mid, score, timestamp FROM ({PARSE_RATING_EVENTS_SQL}) e "
+                "WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = e.uid AND r.mid = e.mid AND r.score = e.score "
+                "AND r.timestamp = e.timestamp) GROUP BY uid, mid, score, timestamp")
+    added = ld.merge_rating_events(spark, tiny_dir, str(tmp_path))
+    assert_same(added, duck(tiny_dir), expected)
+    n_added = added.count()
+    stored = spark.read.parquet(str(tmp_path / "ratings")).count()
+    assert stored == read_table(spark, tiny_dir, "ratings").count() + n_added
+    assert spark.read.parquet(str(tmp_path / "rejected_events")).count() > 0
+    assert ld.merge_rating_events(spark, tiny_dir, str(tmp_path)).count() == 0
+    assert spark.read.parquet(str(tmp_path / "ratings")).count() == stored

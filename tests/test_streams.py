@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.plans import streams as sp
+from reelrank.plans.realtime import PARSE_RATING_EVENTS_SQL
 from reelrank.sources.schemas import RATING_EVENTS
 from reelrank.sources.tables import read_table
 from reelrank.streaming import recommender as rec
@@ -56,8 +57,9 @@ def test_any_micro_batch_split_and_restart_give_the_same_lists(spark, tiny_dir):
             files = [f for f in os.listdir(os.path.join(src, name)) if f.endswith(".parquet")]
             os.link(os.path.join(src, name, files[0]), os.path.join(inbox, f"{name}.parquet"))
         stream = file_stream(spark, inbox, RATING_EVENTS, max_files_per_trigger=1)
-        for q in rec.start_recommender(stream, ratings, hist, sims, root, trigger_options()):
+        for q in rec.start_recommender(stream, ratings, hist, sims, root, trigger_options(), snapshot_every=2):
             q.awaitTermination()
+    assert rec.latest_snapshot(spark, rec.RecommenderTables(root), 3) == 1
     got = rec.final_recommendations(spark, root)
     assert spark.read.parquet(os.path.join(root, "recs")).select("batch").distinct().count() == 4
     assert_same(got, duck(tiny_dir), sp.STREAM_RECOMMENDATIONS_SQL)
@@ -115,3 +117,32 @@ def test_log_forwarding_survives_a_restart(spark, tiny_dir):
         lf.start_log_forwarding(stream, sink, ck, trigger_options()).awaitTermination()
     got = spark.read.parquet(sink).select("log_id", "payload")
     assert_same(got, duck(tiny_dir), sp.RATING_LOG_FORWARDING_SQL)
+
+
+def test_compacted_state_holds_each_user_once(spark, tiny_dir):
+    state = sp.compact_stream_state(spark, tiny_dir)
+    rows = {r.uid: r for r in state.collect()}
+    assert len(rows) == state.count()
+    con = duck(tiny_dir)
+    history = con.sql(f"SELECT uid, list(mid ORDER BY pos) FROM ({sp.STREAM_USER_HISTORY_SQL}) GROUP BY uid").fetchall()
+    seen = dict(con.sql(f"SELECT uid, count(*) FROM ({sp.STREAM_SEEN_PAIRS_SQL}) GROUP BY uid").fetchall())
+    listed = {r[0] for r in con.sql("SELECT uid FROM user_history").fetchall()}
+    assert set(rows) == set(seen) | listed
+    assert {u: [e.mid for e in r.recent] for u, r in rows.items() if r.recent} == dict(history)
+    assert {u: r.seen for u, r in rows.items() if r.seen} == seen
+
+
+def test_the_whole_system_twice_into_one_folder(spark, tiny_dir, tmp_path):
+    for _ in range(2):
+        lists = {r.uid: r.recs for r in sp.load_to_stream_recs(spark, tiny_dir, str(tmp_path)).collect()}
+    events = duck(tiny_dir).sql(f"SELECT uid, mid FROM ({PARSE_RATING_EVENTS_SQL})").fetchall()
+    ratings = spark.read.parquet(str(tmp_path / "ratings")).collect()
+    rated = {(r.uid, r.mid) for r in ratings} | set(events)
+    movies = {r.mid for r in ratings}
+    assert set(lists) == {uid for uid, _ in events}
+    assert any(lists.values())
+    for uid, recs in lists.items():
+        mids = [r.mid for r in recs]
+        assert len(set(mids)) == len(mids) <= 20 and set(mids) <= movies
+        assert not any((uid, mid) in rated for mid in mids)
+        assert [(-r.r, r.mid) for r in recs] == sorted((-r.r, r.mid) for r in recs)
