@@ -111,8 +111,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     vector = F.udf(lambda x: Vectors.sparse(WIDTH, x.at, x.value), VectorUDT())
     numbers = F.arrow_udf(sparse, "struct<at: array<int>, value: array<double>>")("text")
-    taught = write_and_read(texts.select("label", vector(numbers).alias("features")),
-                            run_dir(docs.sparkSession, "quality-sample")).coalesce(8)
+    # Stored between the two functions: chained in one task, they would keep two Python workers a core.
+    sampled = write_and_read(texts.select("label", numbers.alias("x")), run_dir(docs.sparkSession, "quality-sample"))
+    taught = sampled.select("label", vector("x").alias("features")).coalesce(8)
     n, mean = taught.agg(F.count("*"), F.avg("label")).first()
     if not n or mean in (0.0, 1.0):
         share = min(max(mean if n else 0.5, 1e-6), 1 - 1e-6)
