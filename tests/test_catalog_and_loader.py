@@ -10,6 +10,7 @@ CASES = [
     ("movie_tags", ca.movie_tags, ca.MOVIE_TAGS_SQL),
     ("search_documents", ca.search_documents, ca.SEARCH_DOCUMENTS_SQL),
     ("movie_profile", ca.movie_profile, ca.MOVIE_PROFILE_SQL),
+    ("content_neighbors", ca.content_neighbors, ca.CONTENT_NEIGHBORS_SQL),
     ("catalog_duplicate_ids", qu.catalog_duplicate_ids, qu.CATALOG_DUPLICATE_IDS_SQL),
     ("orphan_ratings", qu.orphan_ratings, qu.ORPHAN_RATINGS_SQL),
     ("repeated_rating_pairs", qu.repeated_rating_pairs, qu.REPEATED_RATING_PAIRS_SQL),
@@ -93,3 +94,23 @@ def test_merging_events_adds_each_new_rating_once(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejected_events")).count() > 0
     assert ld.merge_rating_events(spark, tiny_dir, str(tmp_path)).count() == 0
     assert spark.read.parquet(str(tmp_path / "ratings")).count() == stored
+
+
+def test_content_neighbours_do_not_depend_on_blocks(spark, small_dir):
+    from reelrank.operators.content import content_neighbours
+
+    movies, tags = (read_table(spark, small_dir, t) for t in ("movies", "tags"))
+    rows = lambda df: [(r.mid, r.rank, r.neighbor) for r in df.orderBy("mid", "rank").collect()]
+    whole = rows(content_neighbours(movies, tags))
+    assert whole and rows(content_neighbours(movies, tags, block_movies=50)) == whole
+
+
+def test_content_neighbours_share_rare_terms(spark):
+    from reelrank.operators.content import content_neighbours
+
+    movies = spark.createDataFrame([(1, "Drama| war ", None, "A"), (2, "drama", "", "a"), (3, "DRAMA|War", "b", None),
+                                    (4, "drama", None, None)], "mid long, genres string, actors string, directors string")
+    tags = spark.createDataFrame([(3, "A "), (9, "a"), (2, None)], "mid long, tag string")
+    rows = content_neighbours(movies, tags).orderBy("mid", "rank").collect()
+    # All four are dramas, which tells nothing; movie 4 has no other term.
+    assert [(r.mid, r.rank, r.neighbor) for r in rows] == [(1, 1, 3), (1, 2, 2), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
