@@ -29,6 +29,15 @@ def split_fields(col: Column | str, separator: str) -> Column:
     return F.split(c, re.escape(separator), -1)
 
 
+def trimmed_fields(col: Column | str, separator: str) -> Column:
+    """The trimmed fields of a line, for a ``select`` or ``withColumn``.
+
+    Spark copies a plain expression into every place that uses it. The result of ``explode`` is computed once
+    a row instead, so each line is split once however many fields are read from it.
+    """
+    return F.explode(F.array(F.transform(split_fields(col, separator), trim_field)))
+
+
 def as_integer(field: Column) -> Column:
     """BIGINT of a trimmed integer field, NULL unless it is a valid 64-bit integer."""
     return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint"))

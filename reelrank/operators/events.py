@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import as_finite_decimal, as_integer, split_fields, trim_field
+from reelrank.functions.text import as_finite_decimal, as_integer, split_fields, trim_field, trimmed_fields
 
 # Marker that precedes a rating payload in an application log line.
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
@@ -35,18 +35,6 @@ def extract_rating_payloads(log: DataFrame, marker: str = RATING_MARKER,
                .where(F.col("payload").isNotNull()))
 
 
-def event_fields(payload: Column) -> Column:
-    """Struct ``(uid, mid, score, timestamp)`` of a pipe-separated payload; fields NULL when invalid."""
-    parts = split_fields(payload, EVENT_SEPARATOR)
-
-    def field(i: int) -> Column:
-        return trim_field(F.get(parts, i))
-
-    return F.struct(as_integer(field(0)).alias("uid"), as_integer(field(1)).alias("mid"),
-                    as_finite_decimal(field(2)).alias("score"), as_integer(field(3)).alias("timestamp"),
-                    (F.size(parts) >= 4).alias("long_enough"))
-
-
 def parse_rating_events(events: DataFrame, keep: tuple[str, ...] = ("event_seq", "arrived_at")
                         ) -> tuple[DataFrame, DataFrame]:
     """Payload records -> ``(valid, invalid)``.
@@ -55,12 +43,14 @@ def parse_rating_events(events: DataFrame, keep: tuple[str, ...] = ("event_seq",
     with integer uid, mid and timestamp and a finite decimal score. Extra fields are ignored.
     Invalid rows carry ``keep`` plus the raw ``payload``. Works on streaming DataFrames too.
     """
-    f = event_fields(F.col("payload"))
-    df = events.withColumn("_e", f)
-    ok = F.coalesce(F.col("_e.long_enough") & F.col("_e.uid").isNotNull() & F.col("_e.mid").isNotNull()
-                    & F.col("_e.score").isNotNull() & F.col("_e.timestamp").isNotNull(), F.lit(False))
+    df = events.withColumn("_p", trimmed_fields("payload", EVENT_SEPARATOR))
+    values = {"uid": as_integer(F.get("_p", 0)), "mid": as_integer(F.get("_p", 1)),
+              "score": as_finite_decimal(F.get("_p", 2)), "timestamp": as_integer(F.get("_p", 3))}
+    ok = F.coalesce(F.size("_p") >= 4, F.lit(False))
+    for value in values.values():
+        ok &= value.isNotNull()
     df = df.withColumn("_ok", ok)
-    valid = df.where("_ok").select(*keep, "_e.uid", "_e.mid", "_e.score", "_e.timestamp")
+    valid = df.where("_ok").select(*keep, *[value.alias(name) for name, value in values.items()])
     invalid = df.where(~F.col("_ok")).select(*keep, "payload")
     return valid, invalid
 

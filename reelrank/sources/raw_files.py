@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import as_finite_decimal, as_integer, split_fields, trim_field
+from reelrank.functions.text import as_finite_decimal, as_integer, trimmed_fields
 from reelrank.sources.schemas import MOVIE_FIELDS
 
 MOVIE_SEPARATOR = "^"
@@ -19,14 +19,9 @@ RATING_SEPARATOR = ","
 TAG_SEPARATOR = ","
 
 
-def _field(parts: Column, i: int) -> Column:
-    return trim_field(F.get(parts, i))
-
-
 def _split(lines: DataFrame, separator: str, min_fields: int) -> DataFrame:
-    parts = split_fields("value", separator)
-    return lines.select("line_no", "value", parts.alias("_p"),
-                        (F.size(parts) >= min_fields).alias("_long_enough"))
+    split = lines.select("line_no", "value", trimmed_fields("value", separator).alias("_p"))
+    return split.withColumn("_long_enough", F.size("_p") >= min_fields)
 
 
 class RejectedInput(ValueError):
@@ -53,8 +48,8 @@ def parse_movie_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[D
     Valid: at least 10 fields and an integer first field; later fields are ignored and an empty
     field gives an empty string.
     """
-    df = _split(lines, MOVIE_SEPARATOR, 10).withColumn("mid", as_integer(_field(F.col("_p"), 0)))
-    typed = [F.col("mid")] + [_field(F.col("_p"), i + 1).alias(c) for i, c in enumerate(MOVIE_FIELDS)]
+    df = _split(lines, MOVIE_SEPARATOR, 10).withColumn("mid", as_integer(F.get("_p", 0)))
+    typed = [F.col("mid")] + [F.get("_p", i + 1).alias(c) for i, c in enumerate(MOVIE_FIELDS)]
     return _outcome(df, F.col("_long_enough") & F.col("mid").isNotNull(), typed, on_error)
 
 
@@ -63,12 +58,11 @@ def parse_rating_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[
 
     Values are kept as written: scores are not range-checked and millisecond timestamps stay.
     """
-    p = F.col("_p")
     df = (_split(lines, RATING_SEPARATOR, 4)
-          .withColumn("uid", as_integer(_field(p, 0)))
-          .withColumn("mid", as_integer(_field(p, 1)))
-          .withColumn("score", as_finite_decimal(_field(p, 2)))
-          .withColumn("timestamp", as_integer(_field(p, 3))))
+          .withColumn("uid", as_integer(F.get("_p", 0)))
+          .withColumn("mid", as_integer(F.get("_p", 1)))
+          .withColumn("score", as_finite_decimal(F.get("_p", 2)))
+          .withColumn("timestamp", as_integer(F.get("_p", 3))))
     ok = (F.col("_long_enough") & F.col("uid").isNotNull() & F.col("mid").isNotNull()
           & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
     return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("score"), F.col("timestamp")], on_error)
@@ -80,12 +74,11 @@ def parse_tag_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[Dat
     A tag holding a comma shifts the fields: the line is accepted only when the text after that
     comma is an integer, which then becomes the timestamp.
     """
-    p = F.col("_p")
     df = (_split(lines, TAG_SEPARATOR, 4)
-          .withColumn("uid", as_integer(_field(p, 0)))
-          .withColumn("mid", as_integer(_field(p, 1)))
-          .withColumn("tag", _field(p, 2))
-          .withColumn("timestamp", as_integer(_field(p, 3))))
+          .withColumn("uid", as_integer(F.get("_p", 0)))
+          .withColumn("mid", as_integer(F.get("_p", 1)))
+          .withColumn("tag", F.get("_p", 2))
+          .withColumn("timestamp", as_integer(F.get("_p", 3))))
     ok = (F.col("_long_enough") & F.col("uid").isNotNull() & F.col("mid").isNotNull()
           & F.col("timestamp").isNotNull())
     return _outcome(df, ok, [F.col("uid"), F.col("mid"), F.col("tag"), F.col("timestamp")], on_error)

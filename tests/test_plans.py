@@ -74,3 +74,13 @@ def test_lookup_filter_reaches_the_scan(spark, tiny_dir):
 def loader_lookup(spark, d):
     from reelrank.plans import loader
     return loader.ratings_for_users(spark, d)
+
+
+def test_each_raw_line_is_split_once(spark, tiny_dir):
+    from reelrank.operators.events import parse_rating_events
+    from reelrank.sources import raw_files
+
+    for parse, table in ((raw_files.parse_rating_lines, "rating_lines"), (raw_files.parse_tag_lines, "tag_lines"),
+                         (raw_files.parse_movie_lines, "catalog_lines"), (parse_rating_events, "rating_events")):
+        for part in parse(read_table(spark, tiny_dir, table)):
+            assert part._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
