@@ -172,8 +172,8 @@ def history_per_event(positioned: DataFrame, stored: DataFrame, n: int = HISTORY
     recent = (probe.join(build, ["uid", "_b"])
               .where((F.col("_p") <= F.col("_at")) & (F.col("_p") > F.col("_at") - n))
               .select("event_seq", (F.col("_at") - F.col("_p") + 1).cast("int").alias("pos"), "h", "s"))
-    taken = F.least(F.col("position"), F.lit(n))
-    older = (positioned.select("event_seq", "uid", taken.alias("_k"))
+    # From a user's n-th event on, their events fill the history and no stored entry is left in it.
+    older = (positioned.where(F.col("position") < n).select("event_seq", "uid", F.col("position").alias("_k"))
              .join(stored.select("uid", F.col("pos").alias("_sp"), F.col("mid").alias("h"), F.col("score").alias("s")),
                    "uid")
              .where(F.col("_sp") <= n - F.col("_k"))
