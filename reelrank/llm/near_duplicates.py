@@ -10,9 +10,11 @@ large ones it scans inverted lists, and the boundary between them is the one of
   thousands of otherwise different documents quote joins nothing.
 * Each class is first compared with the least edited member of its lists. Within the components this
   gives nothing more needs comparing; only pairs across components that pass exact bounds on size,
-  position and symmetric difference do. A group of n near copies costs about n comparisons, not n * n.
+  position and symmetric difference do. The components of n near copies cost about n comparisons, not n * n.
+* Links are then counted inside each component, where all of them lie. Its sets meet in blocks of bounded
+  size, and a matrix product tells how much each pair shares, so pairs never become rows.
 
-No bound drops a link: the components are those of the full similarity graph.
+No bound drops a link: components and link counts are those of the full similarity graph.
 """
 
 from __future__ import annotations
@@ -41,32 +43,52 @@ FREQUENT = 500_000
 #: Sets above this size always use inverted lists.
 LARGEST_SMALL_SET = 64
 SKETCH_LONGS = 8
+#: Shingles in a block of sets that are compared with each other: a sixteenth of the component, within these bounds.
+BLOCK_SHINGLES = (1 << 14, 1 << 20)
+#: Sets and shingles on a side of one matrix product.
+TILE_SETS, TILE_SHINGLES = 512, 8192
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+    """One row per input row: the id, ``n_shingles``, ``component_id``, the smallest id reachable by links, and ``n_links``.
 
-    Null and wordless texts have no shingles and link with nothing, not even each other. Texts of fewer than
-    ``size`` words are one shingle. Rows that repeat an id count as one document. A null id is returned with
-    its size and a null component. Other columns are ignored; an empty table gives an empty result.
+    ``n_links`` is how many other texts link with the row's; rows equal in id and shingles count as one text. Null
+    and wordless texts have no shingles and link with nothing, not even each other. Texts of fewer than ``size``
+    words are one shingle. Rows that repeat an id count as one document. A null id is returned with its size, a null
+    component and null links. Other columns are ignored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = write_and_read(docs.mapInArrow(_mark(size), "id long, n long, a long, b long, bits array<long>"),
+    marks, classes, unique, components = _components(docs, size, percent)
+    counts = _link_counts(unique, marks, classes, components, size, percent)
+    return (marks.join(components, marks["id"] == components["node"], "left").join(counts, ["n", "a", "b"], "left")
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+                    F.coalesce("component", "id").alias("component_id"),
+                    F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).cast("long").alias("n_links")))
+
+
+def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The marks of all rows, the classes of equal sets, a document for each class, and the component of linked ids.
+
+    ``class, body`` of a class are the id and text hash of the document that stands for it.
+    """
+    folder = run_dir(docs.sparkSession, "near-duplicates")
+    docs = docs.withColumn("body", F.xxhash64("text"))
+    marks = write_and_read(docs.mapInArrow(_mark(size), "id long, body long, n long, a long, b long, bits array<long>"),
                            f"{folder}/marks")
     classes = write_and_read(marks.where("n > 0 and id is not null").groupBy("n", "a", "b")
-                             .agg(F.min("id").alias("class"), F.first("bits").alias("bits"), F.count("*").alias("rows")),
+                             .agg(F.min(F.struct("id", "body")).alias("one"), F.first("bits").alias("bits"),
+                                  F.count("*").alias("rows"))
+                             .select("n", "a", "b", F.col("one.id").alias("class"), "one.body", "bits", "rows"),
                              f"{folder}/classes")
-    members = marks.where("n > 0 and id is not null").join(classes.where("rows > 1").select("n", "a", "b", "class"),
-                                                             ["n", "a", "b"])
+    members = marks.where("n > 0 and id is not null").drop("body").join(
+        classes.where("rows > 1").select("n", "a", "b", "class"), ["n", "a", "b"])
     copies = members.where("id != class").select("id").distinct()
     unique = _with_ids(docs.where("id is not null and text is not null"), copies, "left_anti")
 
     frequent, met = _frequent_shingles(unique, classes, size)
     boundary = _boundary(classes, met, percent)
-    order = spark.sparkContext.broadcast(frequent)
+    order = docs.sparkSession.sparkContext.broadcast(frequent)
     keys = unique.mapInArrow(_keys(order, boundary, size, percent), "key long, class long, n int, at int")
     key = Window.partitionBy("key")
     lists = write_and_read(
@@ -81,16 +103,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Rows of one id, and ids of one class, belong together too.
     same = members.where("id != class").select(F.col("id").alias("x"), F.col("class").alias("y"))
-    components = connected_components(links.union(same), "x", "y")
-    return (marks.join(components, marks["id"] == components["node"], "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+    return marks, classes, unique, connected_components(links.union(same), "x", "y")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component, with their columns unchanged."""
-    components = near_duplicates(docs, id_col, text_col)
-    others = components.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    marks, _, _, components = _components(
+        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), SHINGLE_WORDS, PERCENT)
+    others = (marks.join(components, marks["id"] == components["node"]).where("id != component")
+              .select(F.col("id").alias(id_col)).distinct())
     return _with_ids(docs, write_and_read(others, run_dir(docs.sparkSession, "near-copies")), "left_anti", id_col)
 
 
@@ -130,10 +151,10 @@ def _mark(size: int):
                 row[:] = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
             packed = np.packbits(bits, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(s) for s in sets], pa.int64()), _signed([s.sum(dtype=np.uint64) for s in sets]),
+                [batch["id"], batch["body"], pa.array([len(s) for s in sets], pa.int64()), _signed([s.sum(dtype=np.uint64) for s in sets]),
                  _signed([mix(s).sum(dtype=np.uint64) for s in sets]),
                  pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_LONGS, packed.ravel())],
-                ["id", "n", "a", "b", "bits"])
+                ["id", "body", "n", "a", "b", "bits"])
     return run
 
 
@@ -262,13 +283,19 @@ def _across(lists: DataFrame, classes: DataFrame, components: DataFrame, percent
             .select(F.col("class_x").alias("x"), F.col("class_y").alias("y")).distinct())
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, compared shingle by shingle."""
+def _items(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, body, items`` of the documents with these ids: their sets as bytes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())],
-                                             ["id", "items"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["body"], pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())],
+                ["id", "body", "items"])
+
+    return _with_ids(docs, ids, "left_semi").mapInArrow(sets, "id long, body long, items binary")
 
+
+def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar, compared shingle by shingle."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -280,6 +307,79 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    items = _with_ids(docs, ids, "left_semi").mapInArrow(sets, "id long, items binary")
+    items = _items(docs, ids, size)
     a, b = (items.select(F.col("id").alias(k), F.col("items").alias(v)) for k, v in (("x", "a"), ("y", "b")))
     return pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long")
+
+
+def _shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each of ``b``."""
+    flat = [np.concatenate(side) for side in (a, b)]
+    common = np.intersect1d(*flat)
+    entries = []
+    for side, tokens in zip((a, b), flat):
+        at = np.searchsorted(common, tokens)
+        held = np.flatnonzero(common[np.minimum(at, len(common) - 1)] == tokens) if len(common) else at[:0]
+        held = held[np.argsort(at[held], kind="stable")]
+        entries.append((np.repeat(np.arange(len(side)), [len(s) for s in side])[held], at[held]))
+    both = np.zeros((len(a), len(b)), np.int64)
+    for start in range(0, len(common), TILE_SHINGLES):
+        planes = []
+        for side, (rows, at) in zip((a, b), entries):
+            part = slice(*np.searchsorted(at, [start, start + TILE_SHINGLES]))
+            planes.append(np.zeros((len(side), min(TILE_SHINGLES, len(common) - start)), np.float32))
+            planes[-1][rows[part], at[part] - start] = 1
+        both += (planes[0] @ planes[1].T).astype(np.int64)
+    return both
+
+
+def _count_links(percent: int):
+    """Links of the sets in two blocks, or within one, each weighted by the documents that hold the other set."""
+    def run(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["items"]]
+        sizes, docs, block = np.array([len(s) for s in sets]), table["docs"].to_numpy(), table["block"].to_numpy()
+        links = np.zeros(len(sets), np.int64)
+        tiles = [[rows[k:k + TILE_SETS] for k in range(0, len(rows), TILE_SETS)]
+                 for rows in (np.flatnonzero(block == table[side][0].as_py()) for side in "xy")]
+        within = table["x"][0] == table["y"][0]
+        for i, a in enumerate(tiles[0]):
+            for j, b in enumerate(tiles[1]):
+                if within and j < i:
+                    continue
+                both = _shared([sets[k] for k in a], [sets[k] for k in b])
+                linked = 100 * both >= percent * (sizes[a][:, None] + sizes[b] - both)
+                if within and i == j:
+                    np.fill_diagonal(linked, False)
+                else:
+                    links[b] += docs[a] @ linked
+                links[a] += linked @ docs[b]
+        return table.select(["id", "body"]).append_column("links", pa.array(links))
+    return run
+
+
+def _link_counts(docs: DataFrame, marks: DataFrame, classes: DataFrame, components: DataFrame, size: int,
+                 percent: int) -> DataFrame:
+    """``n, a, b, links`` of every class in a component: how many other texts link with one of its own."""
+    sets, folder = ["n", "a", "b"], run_dir(docs.sparkSession, "link-counts")
+    held = (marks.where("id is not null").join(classes.where("rows > 1").select(*sets), sets)
+            .groupBy(*sets).agg(F.count_distinct("id").alias("docs")))
+    linked = write_and_read(
+        classes.join(components, classes["class"] == components["node"]).join(held, sets, "left")
+        .select("component", F.col("class").alias("id"), "body", *sets, F.coalesce("docs", F.lit(1)).alias("docs")),
+        f"{folder}/classes")
+
+    least, most = BLOCK_SHINGLES
+    blocks = (linked.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n").alias("total")).where("sets > 1")
+              .select("component", F.ceil(F.col("total") / F.greatest(F.lit(least), F.least(F.lit(most), F.col("total") / 16)))
+                      .alias("blocks")))
+    members = linked.join(blocks, "component").select(
+        "component", "id", "body", "docs", F.pmod(F.xxhash64("id", "body"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    items = _items(docs, members.select("id").distinct(), size).dropDuplicates(["id", "body"])
+    counts = (members.join(items, ["id", "body"])
+              .select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block",
+                      "id", "body", "docs", "items")
+              .groupBy("component", "x", "y").applyInArrow(_count_links(percent), "id long, body long, links long")
+              .groupBy("id", "body").agg(F.sum("links").alias("links")))
+    return linked.join(counts, ["id", "body"], "left").select(
+        *sets, (F.col("docs") - 1 + F.coalesce("links", F.lit(0))).alias("links"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from reelrank.llm import near_duplicates as module
 from reelrank.llm.components import connected_components
 from reelrank.llm.near_duplicates import near_duplicates, one_of_each
 
@@ -12,7 +13,7 @@ SCHEMA = "doc_id long, text string, component_id string"
 
 
 def brute_force(rows, percent=80):
-    sets, parent = [], {}
+    sets, parent, links = [], {}, [0] * len(rows)
     for doc, text, *_ in rows:
         words = [w.encode().lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
         n = max(len(words) - 4, min(len(words), 1))
@@ -30,7 +31,9 @@ def brute_force(rows, percent=80):
             if both and 100 * both >= percent * len(a | sets[j]):
                 x, y = sorted((root(rows[i][0]), root(rows[j][0])))
                 parent[y] = x
-    return sorted((r[0], len(s), root(r[0])) for r, s in zip(rows, sets))
+                links[i] += 1
+                links[j] += 1
+    return sorted((r[0], len(s), root(r[0]), n) for r, s, n in zip(rows, sets, links))
 
 
 def edited(rng, words, edits):
@@ -56,9 +59,13 @@ def rows():
     return [(i * 3, t, "extra") for i, t in enumerate(texts)]
 
 
-def test_components_match_brute_force(spark, rows):
+@pytest.mark.parametrize("tiles", [(512, 8192), (7, 50)])
+def test_components_and_links_match_brute_force(spark, rows, monkeypatch, tiles):
+    monkeypatch.setattr(module, "TILE_SETS", tiles[0])
+    monkeypatch.setattr(module, "TILE_SHINGLES", tiles[1])
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", (tiles[1] * 20, 1 << 20))
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA))
-    assert got.columns == ["doc_id", "n_shingles", "component_id"]
+    assert got.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
@@ -77,7 +84,7 @@ def test_empty_table(spark):
 def test_one_of_each_keeps_columns_and_the_smallest_id(spark, rows):
     kept = one_of_each(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "component_id"]
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for *_, c in brute_force(rows)})
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c, _ in brute_force(rows)})
 
 
 def test_components_of_long_paths(spark):
