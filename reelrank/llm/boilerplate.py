@@ -16,16 +16,14 @@ SITES = 10
 #: Sketches of 2**9 registers err by about 5 %; estimates within this share of the threshold are recounted.
 REGISTERS_LOG2 = 9
 NEAR = 0.25
-#: Shorter lines, such as a lone word, recur by chance and are never boilerplate.
-SHORTEST = 20
 
 
 def line_occurrences(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """``id, body, site, line, pos`` of every line of ``SHORTEST`` characters or more; ``body`` tells rows of one id apart."""
+    """``id, body, site, line, pos`` of every line that is not blank; ``body`` tells rows of one id apart."""
     lines = F.posexplode(F.split(F.col(text_col), "\n", -1))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"), F.col(site_col).alias("site"),
                         lines.alias("pos", "value"))
-            .where(F.length(F.trim("value")) >= SHORTEST)
+            .where(F.trim("value") != "")
             .select("id", "body", "site", F.xxhash64(F.trim("value")).alias("line"), "pos"))
 
 
@@ -49,7 +47,7 @@ def without_boilerplate(docs: DataFrame, sites: int = SITES, id_col: str = "doc_
     """``docs`` with widespread lines cut from their texts, and ``n_removed``, the number of lines cut.
 
     The document with the smallest id keeps its copy, so no line vanishes from the corpus. Lines are compared
-    without blanks around them; short lines stay. Null texts stay null. Rows of one id and text are cut alike.
+    without blanks around them, whatever their length; blank lines stay. Null texts stay null. Rows of one id and text are cut alike.
     """
     lines = line_occurrences(docs.where(F.col(text_col).isNotNull()), id_col, text_col, site_col)
     spread = write_and_read(widespread_lines(lines, sites), run_dir(docs.sparkSession, "widespread-lines"))

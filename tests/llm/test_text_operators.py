@@ -146,7 +146,8 @@ def test_widespread_lines_are_cut_from_all_but_one_document(spark):
     got = boilerplate.without_boilerplate(docs).collect()
     assert len(got) == len(rows)
     assert sum(notice in (r.text or "") for r in got) == 1 and sum(rare in (r.text or "") for r in got) == 30
-    assert all(r.text == f"Own text {r.doc_id} is here for good\nok" for r in got if r.doc_id and r.doc_id < 100)
+    assert all(r.text == f"Own text {r.doc_id} is here for good" for r in got if r.doc_id and r.doc_id < 100)
+    assert {r.doc_id for r in got if "ok" in (r.text or "").split("\n")} == {0}
     assert boilerplate.without_boilerplate(docs.limit(0)).count() == 0
 
 
