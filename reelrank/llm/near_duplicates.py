@@ -81,10 +81,10 @@ def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                                   F.count("*").alias("rows"))
                              .select("n", "a", "b", F.col("one.id").alias("class"), "one.body", "bits", "rows"),
                              f"{folder}/classes")
-    members = marks.where("n > 0 and id is not null").drop("body").join(
-        classes.where("rows > 1").select("n", "a", "b", "class"), ["n", "a", "b"])
-    copies = members.where("id != class").select("id").distinct()
-    unique = _with_ids(docs.where("id is not null and text is not null"), copies, "left_anti")
+    members = marks.where("n > 0 and id is not null").join(
+        classes.where("rows > 1").select("n", "a", "b", "class", F.col("body").alias("class_body")), ["n", "a", "b"])
+    copies = members.where("id != class or body != class_body").select("id", "body").distinct()
+    unique = _with_ids(docs.where("id is not null and text is not null"), copies, "left_anti", ["id", "body"])
 
     frequent, met = _frequent_shingles(unique, classes, size)
     boundary = _boundary(classes, met, percent)
@@ -120,7 +120,7 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "id") -> DataFrame:
+def _with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str | list[str] = "id") -> DataFrame:
     """Semi or anti join of ``docs`` with ``ids``; short id lists are broadcast, so texts stay where they are."""
     small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     return docs.join(F.broadcast(ids) if small else ids, id_col, how).select(*docs.columns)

@@ -76,6 +76,13 @@ def test_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (2, 2), (5, 2), (5, 2), (5, 2), (9, 2)]
 
 
+def test_each_text_of_a_repeated_id_is_compared(spark):
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(2, "a b c d e f", None), (5, "a b c d e f", None), (5, long, None), (9, f"{long} end", None)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in got) == [(2, 2, 1), (5, 2, 1), (5, 2, 1), (9, 2, 1)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0 and one_of_each(empty).columns == empty.columns
