@@ -193,6 +193,14 @@ def test_look_alikes_are_selected_by_format_and_context(spark):
     assert len(added) == 5 and not any(len(r.spans) > 1 for r in got)
 
 
+def test_look_alikes_apart_from_those_kept_stay(spark, monkeypatch):
+    chain = spark.createDataFrame([(3, 0, 10, 0.9), (3, 8, 20, 0.8), (2, 18, 30, 0.7), (3, 29, 33, 0.7)],
+                                  "kind int, start bigint, end bigint, p double")
+    monkeypatch.setattr(personal_data, "select_proposals", lambda found: found.select("row").distinct().crossJoin(chain))
+    docs = spark.createDataFrame([(1, "call 1 (555) 010-7788 or not at all")], "doc_id long, text string")
+    assert [tuple(s) for s in personal_data.personal_spans(docs).first().spans] == [("account", 18, 30), ("contact", 0, 10)]
+
+
 def test_redaction(spark):
     row = spark.createDataFrame([("é a@b.example, bye", [("email", 2, 13)]), ("none", []), (None, [])],
                                 "text string, spans array<struct<kind: string, start: bigint, end: bigint>>")
