@@ -58,4 +58,4 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS)
                        F.lit("key").alias("law"), shard_of("doc_id", shards).alias("shard"),
                        shard_of("doc_id", shards + 1).alias("grown_shard"), F.lit(1).alias("one"))
     return with_total_before(rows, "one", ["doc_id"], ("shard",), "slot").select(
-        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("int").alias("slot"), "grown_shard")
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -33,7 +33,9 @@ def test_one_more_shard_takes_rows_only_into_itself():
 
 
 def test_slots_are_gapless(spark, small_dir):
-    rows = sharding.sharded_documents(spark, small_dir).collect()
+    placed = sharding.sharded_documents(spark, small_dir)
+    assert dict(placed.dtypes)["slot"] == "bigint"
+    rows = placed.collect()
     for shard in {r.shard for r in rows}:
         own = sorted((r.slot, r.doc_id) for r in rows if r.shard == shard)
         assert [s for s, _ in own] == list(range(len(own))) and [d for _, d in own] == sorted(d for _, d in own)
