@@ -1,8 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source's documents wait in a shuffled queue. A document's virtual finish time is its source's
-cumulative words divided by the source's target, so all sources reach their targets at the same virtual
-time. The mix is the global order by that time, cut where the word budget is used up. A queue may go round
+Each source's documents wait in a shuffled queue. A document's virtual time is its source's cumulative words,
+up to the document's middle, divided by the source's target, so all sources reach their targets at the same virtual
+time. The mix is the global order by that time, cut where the word budget is used up. Counting to the middle, not
+the end, leaves a source off by about half a document, however long the one at the cut is. A queue may go round
 again, up to ``repeats`` times, if a source is smaller than its target.
 """
 
@@ -97,11 +98,11 @@ def _cuts(rows: DataFrame, weights: tuple[float, ...], budget: float, repeats: i
     queued = with_total_before(rows.select("source", "size", "place"), "size", ["place"], ("source",))
     waiting = (queued.join(targets, queued["source"].eqNullSafe(targets["of"]))
                .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-               .withColumn("finish", (F.col("round") * F.col("source_size") + F.col("before") + F.col("size"))
+               .withColumn("time", (F.col("round") * F.col("source_size") + F.col("before") + F.col("size") / 2)
                            / F.greatest("target", F.lit(1e-9)))
-               .select("of", "size", "place", "round", "finish"))
-    order = [F.col("finish"), F.col("of"), F.col("round"), F.col("place")]
-    taken = (with_total_before(waiting, "size", order).where(F.col("before") + F.col("size") <= total + 0.5)
+               .select("of", "size", "place", "round", "time"))
+    order = [F.col("time"), F.col("of"), F.col("round"), F.col("place")]
+    taken = (with_total_before(waiting, "size", order).where(F.col("before") + F.col("size") / 2 <= total)
              .groupBy("of").agg(F.max(F.struct("round", "place")).alias("cut")).withColumnRenamed("of", "_of"))
     return targets.join(taken, targets["of"].eqNullSafe(taken["_of"]), "left").drop("_of")
 

@@ -74,6 +74,15 @@ def test_targets_match_resharing_by_hand(spark, seed):
     assert got == pytest.approx(by_hand(sizes, mixing.WEIGHTS, mixing.BUDGET, mixing.REPEATS))
 
 
+def test_one_very_long_document_at_the_cut(spark):
+    rows = [(k, "w " * (4000 if k == 5 else 10), "ab"[k % 2]) for k in range(2000)]
+    plan = mixing.fair_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source = {k: s for k, _, s in rows}
+    for name in "ab":
+        own = [r for r in plan if source[r.id] == name]
+        assert abs(sum(r.size * r.times for r in own) - own[0].target) <= 2000 + 20
+
+
 def test_mix_reaches_its_targets_and_repeats_itself(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(["w"] * rng.randint(0, 40)), rng.choice(["hot"] * 6 + ["a", "b", None]), k % 5) for k in range(900)]
