@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.text import trim_field
 from reelrank.session import run_dir, table_path
 from reelrank.sources.store import write_and_read
 
@@ -23,8 +24,8 @@ def line_occurrences(docs: DataFrame, id_col: str, text_col: str, site_col: str)
     lines = F.posexplode(F.split(F.col(text_col), "\n", -1))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"), F.col(site_col).alias("site"),
                         lines.alias("pos", "value"))
-            .where(F.trim("value") != "")
-            .select("id", "body", "site", F.xxhash64(F.trim("value")).alias("line"), "pos"))
+            .select("id", "body", "site", trim_field(F.col("value")).alias("value"), "pos").where("value != ''")
+            .select("id", "body", "site", F.xxhash64("value").alias("line"), "pos"))
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -47,7 +48,7 @@ def without_boilerplate(docs: DataFrame, sites: int = SITES, id_col: str = "doc_
     """``docs`` with widespread lines cut from their texts, and ``n_removed``, the number of lines cut.
 
     The document with the smallest id keeps its copy, so no line vanishes from the corpus. Lines are compared
-    without blanks around them, whatever their length; blank lines stay. Null texts stay null. Rows of one id and text are cut alike.
+    without white space around them (so line ends of any system are alike), whatever their length; blank lines stay. Null texts stay null. Rows of one id and text are cut alike.
     """
     lines = line_occurrences(docs.where(F.col(text_col).isNotNull()), id_col, text_col, site_col)
     spread = write_and_read(widespread_lines(lines, sites), run_dir(docs.sparkSession, "widespread-lines"))

@@ -81,9 +81,9 @@ def language_of(text: str | Column, profiles: dict[str, np.ndarray]) -> Column:
 
     def guess(texts: pa.Array) -> pa.Array:
         data, offsets = text_buffers(texts)
-        letter, names, scores = re.compile(r"[^\W\d_]"), [], []
+        letter, names, scores = re.compile(r"[^\W\d_]"), [], []  # besides letters this finds signs such as ½
         for i, text in enumerate(texts):
-            if not langs or not letter.search(text.as_py() or ""):
+            if not langs or not any(m.group().isalpha() for m in letter.finditer(text.as_py() or "")):
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue

@@ -151,6 +151,14 @@ def test_widespread_lines_are_cut_from_all_but_one_document(spark):
     assert boilerplate.without_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_line_ends_of_any_system_are_alike(spark):
+    rows = [(k, "\r\n".join([f"own {k}", "", "All rights reserved\t"]) if k % 2 else f"own {k}\n\nAll rights reserved", f"s{k}")
+            for k in range(20)]
+    got = boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if "rights" in r.text} == {0}
+    assert {r.text for r in got if r.doc_id} == {f"own {k}\r\n\r" if k % 2 else f"own {k}\n" for k in range(1, 20)}
+
+
 # Language
 
 def test_language_of_held_out_and_odd_texts(spark, small_dir):
@@ -160,7 +168,7 @@ def test_language_of_held_out_and_odd_texts(spark, small_dir):
     right = docs.where(part & (F.length("text") > 60)).select((language.language_of("text", profiles)["lang"] == F.col("lang"))
                                                              .cast("int").alias("r")).agg(F.avg("r")).first()[0]
     assert right > 0.97
-    odd = spark.createDataFrame([(t,) for t in ODD + ["12 34"]], "text string")
+    odd = spark.createDataFrame([(t,) for t in ODD + ["12 34", "½ ²", "½ cup"]], "text string")
     for text, guess in odd.select("text", language.language_of("text", profiles)).collect():
         assert (guess.lang == "und") == (not any(c.isalpha() for c in text or "")) and 0 <= guess.score <= 1
     assert {r[0].lang for r in odd.select(language.language_of("text", {})).collect()} == {"und"}
