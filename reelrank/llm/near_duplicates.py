@@ -107,12 +107,33 @@ def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component, with their columns unchanged."""
+    """One row of each component, with its columns unchanged: a row of the smallest id.
+
+    Repeated rows of that id leave one row too. A row without an id stays unless another row has the same shingles.
+    Texts without words are never copies, so all of them stay.
+    """
+    folder, row = run_dir(docs.sparkSession, "near-copies"), ["id", "body"]
     marks, _, _, components = _components(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), SHINGLE_WORDS, PERCENT)
-    others = (marks.join(components, marks["id"] == components["node"]).where("id != component")
-              .select(F.col("id").alias(id_col)).distinct())
-    return _with_ids(docs, write_and_read(others, run_dir(docs.sparkSession, "near-copies")), "left_anti", id_col)
+    texts = marks.where("n > 0").groupBy("n", "a", "b", *row).agg(F.count("*").alias("rows"))
+    named = texts.where("id is not null").join(components, texts["id"] == components["node"], "left").select(
+        "n", "a", "b", *row, "rows", F.coalesce("component", "id").alias("component"))
+    first = named.where("id = component").groupBy("component").agg(F.min("body").alias("kept"))
+    others = named.join(first, "component").where("id != component or body != kept").select(*row)
+    loose = (texts.groupBy("n", "a", "b").agg(F.max("id").alias("known"), F.min("body").alias("kept")).join(
+        texts.where("id is null"), ["n", "a", "b"]).where("known is not null or body != kept").select(*row))
+    others = write_and_read(others.union(loose), f"{folder}/others")
+    again = write_and_read(texts.where("rows > 1").select(*row).join(others, row, "left_anti"), f"{folder}/again")
+
+    names = docs.columns
+    left = docs.select(F.struct(*names).alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("body"))
+    left = _with_rows(left, others, "left_anti")
+    once = _with_rows(left, again, "left_anti")
+    if not again.isEmpty():
+        order = Window.partitionBy(*row).orderBy(F.xxhash64("row"))
+        repeated = _with_rows(left, again, "left_semi").withColumn("k", F.row_number().over(order)).where("k = 1")
+        once = once.unionByName(repeated.drop("k"))
+    return once.select(*[F.col(f"row.`{c}`") for c in names])
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +147,12 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str | list[str]
     return docs.join(F.broadcast(ids) if small else ids, id_col, how).select(*docs.columns)
 
 
+def _with_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``_with_ids`` by id and text hash, where a null id equals a null id."""
+    known = [F.coalesce("id", F.lit(0)).alias("known"), F.col("id").isNull().alias("loose")]
+    return _with_ids(docs.select("*", *known), rows.select("body", *known), how, ["known", "loose", "body"]).select(*docs.columns)
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
     hashes, _, _, rows = hashed_words(*text_buffers(batch["text"]), BLANKS)
     return shingles(hashes, rows, size)
@@ -306,8 +333,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
+    # Stored, so that both sides of the join read them and no task holds two Python functions.
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    items = _items(docs, ids, size)
+    items = write_and_read(_items(docs, ids, size), run_dir(docs.sparkSession, "compared-sets"))
     a, b = (items.select(F.col("id").alias(k), F.col("items").alias(v)) for k, v in (("x", "a"), ("y", "b")))
     return pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long")
 

@@ -94,6 +94,16 @@ def test_one_of_each_keeps_columns_and_the_smallest_id(spark, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c, _ in brute_force(rows)})
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = ("a b c d e f", " ".join(f"w{k}" for k in range(60)), "g h i j k")
+    rows = [(5, a, "x"), (5, a, "y"), (5, a, "y"), (2, a, "x"), (2, a, "z"), (7, b, "x"), (7, f"{b} end", "x"), (8, b, None),
+            (None, a, "x"), (None, c, "x"), (None, c, "x"), (None, None, "x"), (3, "", "x"), (3, "", "x"), (4, None, "x")]
+    kept = one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, len(r.text or "")) for r in kept if r.text) == [(0, len(c)), (2, len(a)), (7, max(
+        len(r.text) for r in kept if r.doc_id == 7))]
+    assert sum(not r.text for r in kept) == 4
+
+
 def test_components_of_long_paths(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
