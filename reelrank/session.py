@@ -10,6 +10,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Folders that this process has made.
+_OWN_FOLDERS: set[str] = set()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -32,7 +36,31 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), "reelrank", f"{label}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(shared_dir(spark), "reelrank", f"{label}-{uuid.uuid4().hex[:12]}")
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
+def own_folder(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to make ``path``, so that ``drop_folder`` may delete it; an existing one is not noted."""
+    if not folder_exists(spark, path):
+        _OWN_FOLDERS.add(path)
+    return path
+
+
+def drop_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a working folder once nothing reads it any more; only one that this process made, or a part of one."""
+    if not any(path == own or path.startswith(f"{own}/") for own in _OWN_FOLDERS):
+        return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+    _OWN_FOLDERS.discard(path)
+    return True
 
 
 def table_path(data_dir: str, name: str) -> str:
