@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.words import BLANKS, hashed_words, mix, shingles, small_batches, text_buffers
-from reelrank.session import run_dir, ship_with_tasks, table_path
+from reelrank.session import drop_folder, run_dir, ship_with_tasks, table_path
 from reelrank.sources.store import write_and_read
 
 ship_with_tasks(__name__)
@@ -97,8 +97,9 @@ def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
 
     nearest = (lists.where("class != first.class").groupBy("class").agg(F.min("first").alias("first"))
                .select(F.col("class").alias("x"), F.col("first.class").alias("y")))
-    links = write_and_read(_verified(unique, nearest, size, percent), f"{folder}/links")
+    links = _verified(unique, nearest, size, percent)
     across = write_and_read(_across(lists, classes, connected_components(links, "x", "y"), percent), f"{folder}/across")
+    drop_folder(docs.sparkSession, f"{folder}/lists")
     links = links.union(_verified(unique, across, size, percent))
 
     # Rows of one id, and ids of one class, belong together too.
@@ -334,10 +335,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     # Stored, so that both sides of the join read them and no task holds two Python functions.
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "compared-sets")
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    items = write_and_read(_items(docs, ids, size), run_dir(docs.sparkSession, "compared-sets"))
+    items = write_and_read(_items(docs, ids, size), f"{folder}/sets")
     a, b = (items.select(F.col("id").alias(k), F.col("items").alias(v)) for k, v in (("x", "a"), ("y", "b")))
-    return pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long")
+    links = write_and_read(pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long"),
+                           f"{folder}/links")
+    drop_folder(spark, f"{folder}/sets")
+    return links
 
 
 def _shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
