@@ -27,13 +27,35 @@ from reelrank.operators.topk import top_k
 from reelrank.session import shared_dir
 
 CANDIDATES = 20
+#: Neighbours in one row of a stored list.
+BLOCK = 64
 HISTORY = 20
 LIKED_ABOVE = 3.0
 
 
 def neighbour_lists(sims: DataFrame) -> DataFrame:
-    """Distinct neighbour entries ``(mid, neighbor, r)``; an entry listed twice keeps its highest r."""
-    return flatten_neighbours(sims).groupBy("mid", "neighbor").agg(F.max("r").alias("r"))
+    """Each movie's neighbours, best first (ties to the smaller mid), in blocks of ``BLOCK``: ``(mid, block, entries)``.
+
+    ``entries`` is an ``array<struct<at, neighbor, r>>``, ``at`` being the place in the whole list, from 0. A neighbour
+    listed twice keeps its highest r.
+    """
+    best = flatten_neighbours(sims).groupBy("mid", "neighbor").agg(F.max("r").alias("r"))
+    at = F.row_number().over(Window.partitionBy("mid").orderBy(F.desc("r"), "neighbor")) - 1
+    return (best.withColumn("at", at).groupBy("mid", F.floor(F.col("at") / BLOCK).cast("int").alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("at", "neighbor", "r"))).alias("entries")))
+
+
+def first_neighbours(triggers: DataFrame, lists: DataFrame) -> DataFrame:
+    """The columns of ``triggers`` but ``mid`` and ``depth``, with ``c, r``: the first ``depth`` neighbours of ``mid``.
+
+    A trigger meets only the blocks that it needs, so a popular movie with a long list costs its events no more
+    than others do.
+    """
+    blocks = lists.select(F.col("mid").alias("_mid"), F.col("block").alias("_block"), "entries")
+    met = triggers.join(blocks, (F.col("mid") == F.col("_mid")) & (F.col("_block") * BLOCK < F.col("depth")))
+    kept = [c for c in triggers.columns if c not in ("mid", "depth")]
+    return (met.select(*kept, "depth", F.inline("entries")).where("at < depth")
+            .select(*kept, F.col("neighbor").alias("c"), "r"))
 
 
 def similarity_lookup(sims: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -63,17 +85,21 @@ def candidates(triggers: DataFrame, neighbours: DataFrame, rated: DataFrame, key
                n: int = CANDIDATES, seen: str = "drop") -> DataFrame:
     """Top-``n`` neighbours of each trigger movie, filtered by the user's rated set.
 
-    ``triggers`` has ``keys`` plus ``uid`` and ``mid``; ``rated`` has ``(uid, mid)``. With
-    ``seen='drop'`` rated movies are removed (the intent); ``seen='keep'`` keeps only rated ones.
-    Returns ``keys`` + ``(rank, c, r)``.
+    ``triggers`` has ``keys`` plus ``uid`` and ``mid``; ``neighbours`` comes from ``neighbour_lists``; ``rated`` has
+    ``(uid, mid)``. With ``seen='drop'`` rated movies are removed (the intent): a user who has rated ``s`` movies loses at
+    most ``s`` entries of a list, so its first ``n + s`` hold the answer. ``seen='keep'`` keeps only rated ones, looked
+    up one by one. Returns ``keys`` + ``(rank, c, r)``.
     """
     keys = list(keys)
-    listed = (triggers.select(*dict.fromkeys([*keys, "uid", "mid"]))
-              .join(neighbours, "mid")
-              .select(*dict.fromkeys([*keys, "uid"]), F.col("neighbor").alias("c"), "r"))
-    rated_pairs = rated.select("uid", F.col("mid").alias("c")).distinct()
-    how = "left_anti" if seen == "drop" else "left_semi"
-    filtered = listed.join(rated_pairs, ["uid", "c"], how)
+    triggers = triggers.select(*dict.fromkeys([*keys, "uid", "mid"]))
+    if seen == "drop":
+        lost = rated.groupBy("uid").agg(F.count(F.lit(1)).alias("_lost"))
+        deep = triggers.join(lost, "uid", "left").withColumn("depth", n + F.coalesce("_lost", F.lit(0))).drop("_lost")
+        filtered = first_neighbours(deep, neighbours).join(rated.select("uid", F.col("mid").alias("c")), ["uid", "c"], "left_anti")
+    else:
+        rated_pairs = rated.select("uid", F.col("mid").alias("c")).distinct()
+        entries = neighbours.select("mid", F.inline("entries")).select("mid", F.col("neighbor").alias("c"), "r")
+        filtered = triggers.join(rated_pairs, "uid").join(entries, ["mid", "c"]).drop("mid")
     ranked = top_k(filtered, keys, [F.desc("r"), F.asc("c")], n)
     return ranked.select(*dict.fromkeys([*keys, "uid"]), F.col("rank").cast("int"), "c", "r")
 

@@ -230,9 +230,12 @@ def per_event_lists(events: DataFrame, ratings: DataFrame, history: DataFrame, s
     positioned = rt.event_positions(events)
     hist = rt.history_per_event(positioned, ev.recent_ratings(history, n_history), n_history)
     first_seen = events.groupBy("uid", "mid").agg(F.min(F.struct("timestamp", "event_seq")).alias("_first"))
-    listed = (events.select("event_seq", "uid", "mid", F.struct("timestamp", "event_seq").alias("_at"))
-              .join(rt.neighbour_lists(sims), "mid")
-              .select("event_seq", "uid", "_at", F.col("neighbor").alias("c"), "r"))
+    # By then a user has seen at most their stored ratings and the events so far, so no list is needed further.
+    lost = ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("_lost"))
+    triggers = positioned.join(lost, "uid", "left").select(
+        "event_seq", "uid", "mid", F.struct("timestamp", "event_seq").alias("_at"),
+        (n_candidates + F.col("position") + F.coalesce("_lost", F.lit(0))).alias("depth"))
+    listed = rt.first_neighbours(triggers, rt.neighbour_lists(sims))
     unseen = (listed.join(ratings.select("uid", F.col("mid").alias("c")).distinct(), ["uid", "c"], "left_anti")
               .join(first_seen.withColumnRenamed("mid", "c"), ["uid", "c"], "left")
               .where(F.col("_first").isNull() | (F.col("_first") > F.col("_at"))))

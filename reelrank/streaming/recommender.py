@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators import events as ev
 from reelrank.operators import realtime as rt
 from reelrank.operators.topk import nest_ranked
-from reelrank.sources.store import latest_per_key, stored_table
+from reelrank.sources.store import latest_per_key, stored_table, write_and_read
 
 USER_BUCKETS = 64
 SNAPSHOT_EVERY = 100
@@ -252,13 +252,14 @@ def start_arrival_order_recommender(events: DataFrame, ratings: DataFrame, store
     versioned by the trigger's (arrived_at, event_seq), so the last arrival wins on any replay."""
     tables = RecommenderTables(root)
     snapshot_similarity(sims, tables)
+    rated = write_and_read(ratings.select("uid", "mid").distinct(), os.path.join(root, "rated"))
     valid, _ = ev.parse_rating_events(events)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         triggers = rt.latest_event(batch, order=("arrived_at", "event_seq"))
         hist = ev.recent_ratings(stored_history.join(triggers.select("uid"), "uid", "left_semi"), n_history)
-        cands = rt.candidates(triggers, session.read.parquet(tables.neighbours), ratings, n=n_candidates)
+        cands = rt.candidates(triggers, session.read.parquet(tables.neighbours), rated, n=n_candidates)
         scored = rt.score_candidates(cands, rt.history_rows(hist), session.read.parquet(tables.lookup))
         lists = rt.ranked_lists(scored, triggers.select("uid", "arrived_at", "event_seq"))
         _write_batch(lists.select("uid", "arrived_at", "event_seq", rt.recs_text(F.col("recs")).alias("recs")),

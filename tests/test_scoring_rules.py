@@ -118,3 +118,19 @@ def test_newest_first_with_the_smallest_possible_timestamp(spark):
     stored = spark.createDataFrame([(1, 2, 21, 3.0), (1, 1, 20, 3.0)], "uid long, pos int, mid long, score double")
     got = merged_history(events, stored).orderBy("pos").collect()
     assert [r.mid for r in got] == [11, 12, 10, 20, 21]
+
+
+def test_long_lists_are_read_no_further_than_needed(spark):
+    neighbours = {7: [(m, 0.5 + (m * 37 % 1000) / 4000) for m in range(100, 5100)], 8: [(100, 0.9)]}
+    rated = {u: [m for m in range(100, 5100) if m * u % 97 == 1][:u % 40] for u in range(1, 301)}
+    rated[5] = list(range(100, 5000))  # an account that has rated nearly everything
+    lists = rt.neighbour_lists(_sims(spark, neighbours))
+    trig = spark.createDataFrame([(u, 7) for u in rated], "uid long, mid long")
+    pairs = spark.createDataFrame([(u, m) for u, ms in rated.items() for m in ms], "uid long, mid long")
+    got = {}
+    for r in rt.candidates(trig, lists, pairs).orderBy("uid", "rank").collect():
+        got.setdefault(r.uid, []).append(r.c)
+    ranked = [m for m, _ in sorted(neighbours[7], key=lambda e: (-e[1], e[0]))]
+    assert got == {u: [m for m in ranked if m not in set(ms)][:20] for u, ms in rated.items()}
+    deep = spark.createDataFrame([(u, 7, 20 + len(ms)) for u, ms in rated.items()], "uid long, mid long, depth long")
+    assert rt.first_neighbours(deep, lists).count() == sum(20 + len(ms) for ms in rated.values())
