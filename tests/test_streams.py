@@ -65,6 +65,38 @@ def test_any_micro_batch_split_and_restart_give_the_same_lists(spark, tiny_dir):
     assert_same(got, duck(tiny_dir), sp.STREAM_RECOMMENDATIONS_SQL)
 
 
+def test_storage_stays_bounded(spark, tiny_dir):
+    base = tempfile.mkdtemp(prefix="bounded-", dir="/tmp")
+    src, inbox, root = _split_events(spark, tiny_dir, 11), os.path.join(base, "inbox"), os.path.join(base, "recommender")
+    os.makedirs(inbox)
+    ratings, hist, sims = (read_table(spark, tiny_dir, t) for t in ("ratings", "user_history", "movie_sims"))
+    for names in (["p0", "p1"], [f"p{k}" for k in range(2, 11)]):
+        _link_parts(src, inbox, names)
+        stream = file_stream(spark, inbox, RATING_EVENTS, max_files_per_trigger=1)
+        for q in rec.start_recommender(stream, ratings, hist, sims, root, trigger_options(), user_buckets=3, snapshot_every=2):
+            q.awaitTermination()
+    # The newest snapshot holds batches 0 to 9, the one before it 0 to 7; batch 10 is in the log alone.
+    for table in ("events", "recs"):
+        assert {f for f in os.listdir(os.path.join(root, table)) if f[0] not in "._"} == {f"batch={k}" for k in (8, 9, 10)}
+    for table in ("users", "seen", "recs"):
+        assert {f for f in os.listdir(os.path.join(root, "snapshots", table))} == {"upto=7", "upto=9"}
+    assert_same(rec.final_recommendations(spark, root), duck(tiny_dir), sp.STREAM_RECOMMENDATIONS_SQL)
+    rec.compact_state(spark, root, 10)
+    assert_same(rec.seen_pairs(spark, root, 10), duck(tiny_dir), sp.STREAM_SEEN_PAIRS_SQL)
+
+
+def test_buckets_without_events_stay_where_they_are(spark):
+    root = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    tables = rec.RecommenderTables(root)
+    ratings = spark.createDataFrame([(u, 1) for u in range(40)], "uid long, mid long")
+    rec.first_snapshot(ratings, spark.createDataFrame([], "uid long, entries array<string>"), tables, buckets=8)
+    event = spark.createDataFrame([(3, 2, 4.0, 5, 1)], "uid long, mid long, score double, timestamp long, event_seq long")
+    rec._write_batch(event.withColumn("ub", rec.user_bucket("uid", 8)), tables.batch_path(tables.events, 0), partition="ub")
+    rec.compact_state(spark, root, 0)
+    assert sorted(rec.complete_snapshots(spark, tables, 0)[0].versions) == [-1] * 7 + [0]
+    assert {r.uid: r.seen for r in rec.compacted_users(spark, root, 0).collect()} == {u: 1 + (u == 3) for u in range(40)}
+
+
 def _link_parts(src, inbox, names):
     for name in names:
         files = [f for f in os.listdir(os.path.join(src, name)) if f.endswith(".parquet")]
