@@ -81,6 +81,39 @@ def fit_factors(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIO
     return by_id(model.userFactors, users, "uid", "user"), by_id(model.itemFactors, items, "mid", "item")
 
 
+def fold_in(scores: DataFrame, item_factors: DataFrame, rank: int = RANK, reg_param: float = REG_PARAM) -> DataFrame:
+    """User vectors ``(id, vec)`` that fit ``(uid, mid, score)`` rows best while the item vectors stay as they are.
+
+    Each vector minimises the sum over a user's scores of squared error plus ``reg_param`` times its squared length:
+    the least squares that training solves for its users. Scores of items without a vector are left out, and so are users
+    who have no others. A user's equations are sums, so they are added up in parallel however many scores there are.
+    """
+    items = item_factors.select(F.col("id").alias("mid"), F.col("vec").alias("v"))
+    cells = [(i, j) for i in range(rank) for j in range(i, rank)]
+    v = [F.col("v")[i] for i in range(rank)]
+    sums = (scores.join(items, "mid").groupBy("uid")
+            .agg(F.array(*[F.sum(v[i] * v[j]) for i, j in cells]).alias("a"),
+                 F.array(*[F.sum(v[i] * F.col("score")) for i in range(rank)]).alias("b"), F.count(F.lit(1)).alias("n")))
+    return sums.mapInArrow(_solver(rank, reg_param), "id long, vec array<double>")
+
+
+def _solver(rank: int, reg_param: float):
+    def solve(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        upper = np.triu_indices(rank)
+        for batch in batches:
+            a = np.zeros((len(batch), rank, rank))
+            a[:, upper[0], upper[1]] = batch["a"].flatten().to_numpy().reshape(len(batch), -1)
+            a[:, upper[1], upper[0]] = a[:, upper[0], upper[1]]
+            a[:, range(rank), range(rank)] += reg_param * batch["n"].to_numpy()[:, None]
+            vectors = np.linalg.solve(a, batch["b"].flatten().to_numpy().reshape(-1, rank, 1))
+            yield pa.RecordBatch.from_arrays([batch["uid"], pa.ListArray.from_arrays(
+                np.arange(len(batch) + 1, dtype=np.int32) * rank, vectors.ravel())], ["id", "vec"])
+    return solve
+
+
 def held_out_ratings(ratings: DataFrame) -> DataFrame:
     """``(uid, mid, score)`` of the newest row of each user with two movies or more; ties go to the smaller mid, then score."""
     newest = F.max(F.struct("timestamp", F.bitwise_not("mid").alias("m"), (-F.col("score")).alias("s"))).alias("_n")

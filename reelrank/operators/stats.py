@@ -46,8 +46,23 @@ def movie_means(ratings: DataFrame) -> DataFrame:
 
 def average_scores(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean score of each rated catalog movie, one row per distinct (mid, genres) of the catalog."""
-    catalog = movies.select("mid", "genres").distinct()
-    return catalog.join(movie_means(ratings), "mid").select("mid", "genres", "avg")
+    return catalog_means(movie_means(ratings), movies)
+
+
+def catalog_means(means: DataFrame, movies: DataFrame) -> DataFrame:
+    """``average_scores`` from the mean score ``avg`` of each ``mid``."""
+    return movies.select("mid", "genres").distinct().join(means, "mid").select("mid", "genres", "avg")
+
+
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """``mid, count, total`` (sum of scores): what counts and means are made of, and can be added up later."""
+    return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("total"))
+
+
+def added_up(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of two tables of partial aggregates with the same columns, one row per ``keys``."""
+    sums = [F.sum(c).alias(c) for c in stored.columns if c not in keys]
+    return stored.unionByName(new).groupBy(*keys).agg(*sums)
 
 
 def genre_matches(movies: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
@@ -65,7 +80,12 @@ def genre_matches(movies: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> Da
 def genre_top_movies(ratings: DataFrame, movies: DataFrame, labels: Sequence[str] = GENRE_LABELS,
                      k: int = 10) -> DataFrame:
     """Per genre label, the ``k`` rated catalog movies with the highest mean score."""
-    scored = genre_matches(movies, labels).join(movie_means(ratings), "mid")
+    return genre_top_means(movie_means(ratings), movies, labels, k)
+
+
+def genre_top_means(means: DataFrame, movies: DataFrame, labels: Sequence[str] = GENRE_LABELS, k: int = 10) -> DataFrame:
+    """``genre_top_movies`` from the mean score ``avg`` of each ``mid``."""
+    scored = genre_matches(movies, labels).join(means, "mid")
     ranked = top_k(scored, ["genre"], [F.desc("avg"), F.asc("mid")], k)
     return ranked.select("genre", F.col("rank").cast("int"), "mid", "avg")
 
