@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.factors import item_vector, user_vector
 from reelrank.functions.vectors import dot, dot_fixed
-from reelrank.operators import blocked
+from reelrank.operators import blocked, pruned
 from reelrank.operators.topk import top_k
 from reelrank.session import shared_dir
 
@@ -194,7 +194,7 @@ def recommend(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
     """
     users = blocked.vector_rows(user_factors, "id", "vec", rank)
     items = blocked.vector_rows(item_factors, "id", "vec", rank)
-    partial = blocked.block_top_k(users, items, k, rank, floor, exclude)
+    partial = pruned.top_products(users, items, k, rank, floor, exclude)
     ranked = top_k(partial, ["uid"], [F.desc("r"), F.asc("mid")], k)
     return ranked.select("uid", F.col("rank").cast("int"), "mid", "r")
 
@@ -203,7 +203,7 @@ def similar_items(item_factors: DataFrame, threshold: float = 0.6, rank: int = R
     """All ordered pairs of distinct items with factor cosine above ``threshold``; zero or
     non-finite vectors take no part. Returns ``(mid, neighbor, sim)``."""
     items = blocked.vector_rows(item_factors, "id", "vec", rank)
-    return blocked.block_cosine_pairs(items, threshold, rank)
+    return pruned.similar_pairs(items, threshold, rank)
 
 
 def tune_als(ratings: DataFrame, ranks: Sequence[int] = TUNING_RANKS,
