@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,24 +73,30 @@ TAGS_FOR_MOVIES_SQL = "SELECT uid, mid, tag, timestamp FROM tags WHERE mid IN (7
 
 
 def parse_movie_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed catalog rows from the raw caret-separated movie file; rejected lines are quarantined with their line_no."""
-    valid, rejected = raw_files.parse_movie_lines(read_table(spark, data_dir, "catalog_lines"))
-    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "movie-quarantine"), "rejected_lines"))
-    return valid
+    """Typed catalog rows from the raw caret-separated movie file; rejected lines are quarantined with their line_no.
+
+    Both are written to ``out_dir`` in one pass, as ``outcome=valid`` and ``outcome=rejected``.
+    """
+    parsed = raw_files.movie_lines(read_table(spark, data_dir, "catalog_lines"))
+    return raw_files.store_outcomes(parsed, out_dir or run_dir(spark, "parsed-movie-lines"))[0]
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed rating rows from the raw comma-separated ratings file; rejected lines are quarantined with their line_no."""
-    valid, rejected = raw_files.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "rating-quarantine"), "rejected_lines"))
-    return valid
+    """Typed rating rows from the raw comma-separated ratings file; rejected lines are quarantined with their line_no.
+
+    Both are written to ``out_dir`` in one pass, as ``outcome=valid`` and ``outcome=rejected``.
+    """
+    parsed = raw_files.rating_lines(read_table(spark, data_dir, "rating_lines"))
+    return raw_files.store_outcomes(parsed, out_dir or run_dir(spark, "parsed-rating-lines"))[0]
 
 
 def parse_tag_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed tag rows from the raw comma-separated tags file; rejected lines are quarantined with their line_no."""
-    valid, rejected = raw_files.parse_tag_lines(read_table(spark, data_dir, "tag_lines"))
-    replace_table(rejected, os.path.join(out_dir or run_dir(spark, "tag-quarantine"), "rejected_lines"))
-    return valid
+    """Typed tag rows from the raw comma-separated tags file; rejected lines are quarantined with their line_no.
+
+    Both are written to ``out_dir`` in one pass, as ``outcome=valid`` and ``outcome=rejected``.
+    """
+    parsed = raw_files.tag_lines(read_table(spark, data_dir, "tag_lines"))
+    return raw_files.store_outcomes(parsed, out_dir or run_dir(spark, "parsed-tag-lines"))[0]
 
 
 def rejected_input_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,19 +116,20 @@ def load_catalog(catalog_lines: DataFrame, rating_lines: DataFrame, tag_lines: D
     the ``search_index`` with one document per mid (``index_format`` and its options let the same
     write target a search engine connector, keyed by ``mid``).
     """
-    movies, bad_movies = raw_files.parse_movie_lines(catalog_lines)
-    ratings, bad_ratings = raw_files.parse_rating_lines(rating_lines)
-    tags, bad_tags = raw_files.parse_tag_lines(tag_lines)
     p = {n: os.path.join(out_dir, n) for n in (
         "movies", "ratings", "tags", "rejected_lines", "ratings_by_mid", "ratings_by_uid",
         "tags_by_mid", "tags_by_uid", "search_index")}
-    replace_table(movies.drop("line_no"), p["movies"], fmt)
-    replace_table(ratings.drop("line_no"), p["ratings"], fmt)
-    replace_table(tags.drop("line_no"), p["tags"], fmt)
-    rejected = (bad_movies.select(F.lit("movies").alias("file"), "line_no", "value")
-                .unionByName(bad_ratings.select(F.lit("ratings").alias("file"), "line_no", "value"))
-                .unionByName(bad_tags.select(F.lit("tags").alias("file"), "line_no", "value")))
-    replace_table(rejected, p["rejected_lines"], fmt)
+    parsed = {"movies": raw_files.movie_lines(catalog_lines), "ratings": raw_files.rating_lines(rating_lines),
+              "tags": raw_files.tag_lines(tag_lines)}
+    for k, (name, lines) in enumerate(parsed.items()):
+        lines.persist(StorageLevel.DISK_ONLY)  # each file is read and parsed once for both tables
+        try:
+            valid, rejected = raw_files.outcomes(lines)
+            replace_table(valid.drop("line_no"), p[name], fmt)
+            (rejected.select(F.lit(name).alias("file"), "line_no", "value").write.format(fmt)
+             .mode("append" if k else "overwrite").save(p["rejected_lines"]))
+        finally:
+            lines.unpersist()
     spark = catalog_lines.sparkSession
     stored_ratings = spark.read.format(fmt).load(p["ratings"])
     stored_tags = spark.read.format(fmt).load(p["tags"])
@@ -153,7 +161,10 @@ def store_for_lookups(df: DataFrame, out_dir: str, keys: Iterable[str]) -> dict[
 
 def ratings_for_users(spark: SparkSession, data_dir: str, users: Iterable[int] = (3,),
                       out_dir: str | None = None) -> DataFrame:
-    """All stored ratings of the given users, answered from the copy clustered by uid."""
+    """Store ratings clustered by uid and by mid, and answer with the given users' from that copy.
+
+    Later lookups need no new copy: ``sources.store.lookup`` reads ``by_uid`` or ``by_mid`` under ``out_dir``.
+    """
     paths = store_for_lookups(read_table(spark, data_dir, "ratings"),
                               out_dir or run_dir(spark, "ratings-store"), ("uid", "mid"))
     return lookup(spark, paths["uid"], "uid", users).select("uid", "mid", "score", "timestamp")

@@ -35,8 +35,11 @@ def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None =
     Each file then covers a narrow key range and its row groups carry tight min/max statistics,
     so an equality or IN filter on ``key`` skips almost every file and row group. A row hash is the
     secondary range key, so a key holding a large share of the rows is spread over several
-    consecutive files instead of one task.
+    consecutive files instead of one task. Parquet files also get a Bloom filter of their keys, which rules out row
+    groups whose range holds a key that they lack.
     """
+    if fmt == "parquet":
+        options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"} | options
     parts = [partitions] if partitions else []
     spread = F.xxhash64(*df.columns)
     clustered = df.repartitionByRange(*parts, F.col(key), spread).sortWithinPartitions(key)

@@ -114,3 +114,49 @@ def test_content_neighbours_share_rare_terms(spark):
     rows = content_neighbours(movies, tags).orderBy("mid", "rank").collect()
     # All four are dramas, which tells nothing; movie 4 has no other term.
     assert [(r.mid, r.rank, r.neighbor) for r in rows] == [(1, 1, 3), (1, 2, 2), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
+
+
+def test_one_pass_stores_both_outcomes(spark, small_dir, tmp_path):
+    from reelrank.sources import raw_files
+
+    lines = read_table(spark, small_dir, "rating_lines")
+    for part in (lines.limit(50), lines):  # the second run replaces the first
+        valid, rejected, counts = raw_files.store_outcomes(raw_files.rating_lines(part), str(tmp_path / "ratings"))
+    assert_same(valid, duck(small_dir), ld.PARSE_RATING_LINES_SQL)
+    assert counts == {"lines": lines.count(), "valid": valid.count(), "rejected": rejected.count()}
+    assert rejected.where("value is null").count() == 0 < counts["rejected"]
+    valid, rejected, counts = raw_files.store_outcomes(raw_files.rating_lines(lines.limit(0)), str(tmp_path / "none"))
+    assert valid.count() == rejected.count() == counts["lines"] == 0
+
+
+def test_loader_replaces_what_an_earlier_run_wrote(spark, tiny_dir, tmp_path):
+    tables = [read_table(spark, tiny_dir, t) for t in ("catalog_lines", "rating_lines", "tag_lines")]
+    ld.load_catalog(*tables, str(tmp_path))
+    half = [t.where("line_no % 2 = 0") for t in tables]
+    paths = ld.load_catalog(*half, str(tmp_path))
+    stored = {name: spark.read.parquet(path).count() for name, path in paths.items()}
+    assert sum(stored[t] for t in ("movies", "ratings", "tags", "rejected_lines")) == sum(t.count() for t in half)
+    assert stored["ratings_by_uid"] == stored["ratings_by_mid"] == stored["ratings"]
+
+
+def test_lookups_skip_row_groups_and_write_nothing(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+    from reelrank.sources.store import lookup, write_clustered
+
+    path, table = str(tmp_path / "by_k"), spark.range(20_000).select((F.col("id") * 2).alias("k"), F.col("id").alias("v"))
+    write_clustered(table, path, "k", 4, **{"parquet.enable.dictionary": "false"})
+    files = sorted(os.listdir(path))
+
+    def rows_read(key):
+        found = lookup(spark, path, "k", [key])
+        rows, plan = found.collect(), found._jdf.queryExecution().executedPlan()
+        while plan.children().size():
+            plan = plan.children().apply(0)
+        return len(rows), plan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(10_001) == (0, 0)  # within a file's range, but in no file
+    found, read = rows_read(10_000)
+    assert found == 1 and read <= 5_500
+    assert sorted(os.listdir(path)) == files
