@@ -1,8 +1,9 @@
 """The log filter: forward rating payloads from the application log stream to the rating topic.
 
 A stateless streaming query: lines carrying the rating marker yield the text after it, keyed by
-the payload's user id text. With a checkpoint and the file (or Kafka) sink, every payload is
-written exactly once across restarts and whatever the micro-batch boundaries.
+the payload's user id text. With a checkpoint and the file sink, every payload is written exactly once across restarts
+and whatever the micro-batch boundaries. A message broker may get a batch twice after a failure; there the log id
+travels with each payload as a header, by which :func:`reelrank.streaming.sources.topic_stream` drops repeats.
 """
 
 from __future__ import annotations
@@ -21,12 +22,19 @@ def forwarded_payloads(log: DataFrame, marker: str = RATING_MARKER) -> DataFrame
     return found.withColumn("key", trim_field(F.split_part(F.col("payload"), F.lit("|"), F.lit(1))))
 
 
+def broker_records(payloads: DataFrame) -> DataFrame:
+    """``key, value, headers`` of forwarded payloads; the headers name the log record and its time."""
+    header = lambda name, value: F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+    return payloads.select("key", F.col("payload").alias("value"), F.array(
+        header("log_id", F.col("log_id")), header("logged_at", F.col("logged_at"))).alias("headers"))
+
+
 def start_log_forwarding(log: DataFrame, sink: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
                          marker: str = RATING_MARKER, **options: str) -> StreamingQuery:
-    """Start the forwarding query. With ``fmt='kafka'`` the rows go out as ``key``/``value``."""
+    """Start the forwarding query. With ``fmt='kafka'`` the rows go out as ``broker_records``."""
     out = forwarded_payloads(log, marker)
     if fmt == "kafka":
-        out = out.select(F.col("key"), F.col("payload").alias("value"))
+        out = broker_records(out)
     writer = (out.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
               .options(**options).trigger(**trigger))
     if fmt != "kafka":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources.schemas import TABLES
@@ -23,22 +24,34 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return file_stream(spark, data_dir, TABLES[name], f"{name}.parquet", max_files_per_trigger)
 
 
-def topic_stream(spark: SparkSession, fmt: str = "kafka", **options: str) -> DataFrame:
-    """Subscribe to a message-broker topic as ``(event_seq, arrived_at, payload)`` records.
+def each_once(records: DataFrame, key: str = "event_seq", time: str = "arrived_at", within: str = "1 hour") -> DataFrame:
+    """Drop records whose ``key`` came before, if they follow within this time; keys are forgotten after that."""
+    timed = records.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", within)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_time")
 
-    Only the record value is used (as text); ``offset * 4096 + partition`` (unique for topics with
-    fewer than 4096 partitions) breaks ties between equal times, and the broker timestamp is the
-    arrival time. ``options`` pass through, e.g. ``subscribe`` and
-    ``kafka.bootstrap.servers``; the connector must be on the classpath.
-    """
-    from pyspark.sql import functions as F
 
-    raw = spark.readStream.format(fmt).options(**options).load()
-    return raw.select((F.col("offset").cast("long") * 4096 + F.col("partition")).alias("event_seq"),
-                      F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
+def topic_records(raw: DataFrame) -> DataFrame:
+    """Broker records as ``(event_seq, arrived_at, payload)``.
+
+    ``event_seq`` and ``arrived_at`` are the log id and time in the headers, which a record sent twice carries twice.
+    Records without these headers have ``offset * 4096 + partition`` (unique for topics with fewer than 4096
+    partitions) and the broker's timestamp.
+    """
+    header = lambda name: F.get(F.filter("headers", lambda h: h.key == name), F.lit(0)).value.cast("string")
+    return raw.select(F.coalesce(header("log_id").try_cast("long"), F.col("offset").cast("long") * 4096 + F.col("partition")).alias("event_seq"),
+                      F.coalesce(header("logged_at").try_cast("timestamp_ntz"),
+                                 F.col("timestamp").cast("timestamp_ntz")).alias("arrived_at"),
                       F.col("value").cast("string").alias("payload"))
 
 
+def topic_stream(spark: SparkSession, fmt: str = "kafka", within: str = "1 hour", **options: str) -> DataFrame:
+    """Subscribe to a message-broker topic as ``topic_records``, each once even if its sender repeated a batch ``within`` this time.
+
+    ``options`` pass through, e.g. ``subscribe`` and ``kafka.bootstrap.servers``; the connector must be on the classpath.
+    """
+    return each_once(topic_records(spark.readStream.format(fmt).options(includeHeaders="true", **options).load()), within=within)
+
+
 def trigger_options(mode: str = "availableNow", interval: str = "2 seconds") -> dict:
     """``availableNow`` drains what is there and stops (replays, tests); ``processingTime`` runs on."""
     if mode == "availableNow":

@@ -151,6 +151,31 @@ def test_log_forwarding_survives_a_restart(spark, tiny_dir):
     assert_same(got, duck(tiny_dir), sp.RATING_LOG_FORWARDING_SQL)
 
 
+def test_a_batch_sent_twice_is_received_once(spark, tiny_dir):
+    from reelrank.sources.schemas import APP_LOG
+    from reelrank.streaming import log_forwarding as lf
+    from reelrank.streaming.sources import each_once, topic_records
+
+    # Files stand for the topic: the broker adds a place and a time to each record.
+    base = tempfile.mkdtemp(prefix="twice-", dir="/tmp")
+    sent = lf.broker_records(lf.forwarded_payloads(read_table(spark, tiny_dir, "app_log")))
+    topic = sent.select("*", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                        F.current_timestamp().alias("timestamp"))
+    half = F.pmod(F.xxhash64("headers"), F.lit(2)) == 0
+    for k, part in enumerate((topic.where(half), topic.where(half), topic)):
+        part.coalesce(1).write.parquet(os.path.join(base, "topic", f"p{k}"))
+    inbox = os.path.join(base, "inbox")
+    os.makedirs(inbox)
+    _link_parts(os.path.join(base, "topic"), inbox, ("p0", "p1", "p2"))
+    records = topic_records(file_stream(spark, inbox, topic.schema, max_files_per_trigger=1))
+    (each_once(records, within="60 days").writeStream.format("parquet").option("path", os.path.join(base, "out"))
+     .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(os.path.join(base, "out"))
+    want = lf.forwarded_payloads(read_table(spark, tiny_dir, "app_log"))
+    order = lambda df, *c: sorted(map(tuple, df.select(*c).collect()))
+    assert order(got, "event_seq", "arrived_at", "payload") == order(want, "log_id", "logged_at", "payload")
+
+
 def test_compacted_state_holds_each_user_once(spark, tiny_dir):
     state = sp.compact_stream_state(spark, tiny_dir)
     rows = {r.uid: r for r in state.collect()}
