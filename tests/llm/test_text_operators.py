@@ -201,6 +201,19 @@ def test_look_alikes_are_selected_by_format_and_context(spark):
     assert len(added) == 5 and not any(len(r.spans) > 1 for r in got)
 
 
+def test_secrets_are_found_with_and_without_a_name(spark):
+    rng = np.random.default_rng(6)
+    key = lambda n=40: "".join(rng.choice(list("0123456789abcdef"), n))
+    named = [(k, f'set token = "{key()}" and go on, order {k}-{k + 7} of the year 20{k % 90 + 10}') for k in range(300)]
+    bare = [(1000 + k, f"it said '{key()}' again") for k in range(50)]
+    plain = [(2000 + k, f"Donaudampfschifffahrtsgesellschaft-und-so-weiter in room {k} from 10 to 12") for k in range(50)]
+    got = {r.doc_id: [(s.kind, s.end - s.start) for s in r.spans] for r in personal_data.personal_spans(
+        spark.createDataFrame(named + bare + plain, "doc_id long, text string")).collect()}
+    found = [k for k, spans in got.items() if ("secret", 40) in spans]
+    assert sum(k < 1000 for k in found) >= 290 and sum(1000 <= k < 2000 for k in found) >= 45
+    assert not any(spans for k, spans in got.items() if k >= 2000)
+
+
 def test_look_alikes_apart_from_those_kept_stay(spark, monkeypatch):
     chain = spark.createDataFrame([(3, 0, 10, 0.9), (3, 8, 20, 0.8), (2, 18, 30, 0.7), (3, 29, 33, 0.7)],
                                   "kind int, start bigint, end bigint, p double")
