@@ -40,6 +40,8 @@ PERCENT = 80
 BROADCAST_IDS = 1_000_000
 #: Frequencies steer only the order of shingles, so the driver hands out the most frequent ones: 8 MB.
 FREQUENT = 500_000
+#: Sets are incompressible and long: small row groups without a dictionary keep little of them in a writer's memory.
+SMALL_FILES = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
 #: Sets above this size always use inverted lists.
 LARGEST_SMALL_SET = 64
 SKETCH_LONGS = 8
@@ -337,7 +339,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     # Stored, so that both sides of the join read them and no task holds two Python functions.
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "compared-sets")
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    items = write_and_read(_items(docs, ids, size), f"{folder}/sets")
+    items = write_and_read(_items(docs, ids, size), f"{folder}/sets", **SMALL_FILES)
     a, b = (items.select(F.col("id").alias(k), F.col("items").alias(v)) for k, v in (("x", "a"), ("y", "b")))
     links = write_and_read(pairs.join(a, "x").join(b, "y").select("x", "y", "a", "b").mapInArrow(similar, "x long, y long"),
                            f"{folder}/links")
