@@ -1,11 +1,12 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections, in DataFrame functions only.
 
 A paragraph is a stretch up to a line break or sentence end, or ``PARAGRAPH`` characters if none comes.
-Its digest has 64 bits. A section ends after a paragraph whose digest ends in 0 to 3 (or after 32), so an
+Its digest has 64 bits. A section ends after a paragraph whose digest ends in 0 or 1 (or after 64), so an
 insertion moves no later border. The root hashes the section digests, each of which hashes its paragraphs'.
 
-A fingerprint reads ``root:section-paragraphs:section-paragraphs...``. Equal texts have equal roots. Where
-roots differ, sections that differ lead to the paragraphs that do.
+A fingerprint reads ``root:section:section...``, some 13 characters for 100 of prose. A section has 8 characters of its own
+digest and then 4 of each paragraph's. Equal texts have equal roots. Where roots differ, sections that differ lead to the
+paragraphs that do. Only the printed digests are short: roots and sections hash the whole ones.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from reelrank.session import table_path
 
 PARAGRAPH = 96
 STRETCH = rf"(?s)[^\n.!?]{{1,{PARAGRAPH}}}[\n.!?]*|[\n.!?]+"
-SECTION = "(?:[0-9a-f]{15}[4-9a-f]){0,31}+(?:[0-9a-f]{16})?"
+SECTION = "(?:[0-9a-f]{15}[2-9a-f]){0,63}+(?:[0-9a-f]{16})?"
 #: Documents are put in order in ranges of about so many, in at most ``MOST_RANGES`` ranges.
 RANGE_ROWS = 2000
 MOST_RANGES = 4096
@@ -33,7 +34,9 @@ def fingerprint(digests: Column) -> Column:
     """The tree of a text's paragraph digests as a string."""
     leaves = F.array_join(F.transform(digests, lambda d: F.lpad(F.lower(F.hex(d)), 16, "0")), "")
     sections = F.filter(F.regexp_extract_all(leaves, F.lit(SECTION), F.lit(0)), lambda s: s != "")
-    branches = F.transform(sections, lambda s: F.concat(F.substring(F.sha2(s, 256), 1, 16), F.lit("-"), s))
+    short = lambda digits: F.base64(F.unhex(digits))
+    branches = F.transform(sections, lambda s: F.concat(short(F.substring(F.sha2(s, 256), 1, 12)), short(
+        F.regexp_replace(s, "([0-9a-f]{6})[0-9a-f]{10}", "$1"))))
     root = F.sha2(F.array_join(F.transform(sections, lambda s: F.substring(F.sha2(s, 256), 1, 16)), ""), 256)
     return F.concat_ws(":", root, F.array_join(branches, ":"))
 
@@ -45,9 +48,9 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:
-    """Digests of the paragraphs of fingerprint ``old`` that ``new`` lacks, found through differing sections."""
+    """Printed digests of the paragraphs of fingerprint ``old`` that ``new`` lacks, found through differing sections."""
     branches = lambda f: F.slice(F.split(f, ":"), 2, 1 << 30)
-    paragraphs = lambda s: F.regexp_extract_all(F.element_at(F.split(s, "-"), -1), F.lit("[0-9a-f]{16}"), F.lit(0))
+    paragraphs = lambda s: F.regexp_extract_all(F.substring(s, 9, 1 << 30), F.lit(".{4}"), F.lit(0))
     differing = F.array_except(branches(old), branches(new))
     return F.array_except(F.flatten(F.transform(differing, paragraphs)), F.flatten(F.transform(branches(new), paragraphs)))
 

@@ -131,6 +131,7 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
             assert (got[i] == got[j]) == ((a or "") == (b or ""))
             assert (got[i].split(":")[0] == got[j].split(":")[0]) == ((a or "") == (b or ""))
     n = len(ODD)
+    assert len(got[n]) < 64 + 6 * 375  # a root and 375 paragraphs
     pair = spark.createDataFrame([(got[n], got[n + 2]), (got[n], got[n + 3])], "a string, b string")
     assert [len(r[0]) for r in pair.select(fingerprints.changed_paragraphs(F.col("a"), F.col("b"))).collect()] == [1, 0]
 
