@@ -24,6 +24,7 @@ ROWS = {
 #: What each job returns, in the named columns.
 CASES = {
     "compact_stream_state": (("uid", "seen"), {(1, 2), (2, 1), (3, 1)}),
+    "event_ingest_time": (("log_id",), {(0,), (1,), (2,)}),
 }
 
 
