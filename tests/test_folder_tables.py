@@ -26,6 +26,7 @@ CASES = {
     "compact_stream_state": (("uid", "seen"), {(1, 2), (2, 1), (3, 1)}),
     "event_ingest_time": (("log_id",), {(0,), (1,), (2,)}),
     "log_to_stream_recs": (("uid",), {(1,), (3,)}),
+    "rating_log_forwarding": (("log_id", "payload"), {(k, p) for k, p in enumerate(PAYLOADS, 1)}),
 }
 
 
