@@ -27,6 +27,7 @@ CASES = {
     "event_ingest_time": (("log_id",), {(0,), (1,), (2,)}),
     "log_to_stream_recs": (("uid",), {(1,), (3,)}),
     "rating_log_forwarding": (("log_id", "payload"), {(k, p) for k, p in enumerate(PAYLOADS, 1)}),
+    "load_to_stream_recs": (("uid",), {(1,), (3,)}),
 }
 
 
