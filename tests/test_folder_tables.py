@@ -28,6 +28,7 @@ CASES = {
     "log_to_stream_recs": (("uid",), {(1,), (3,)}),
     "rating_log_forwarding": (("log_id", "payload"), {(k, p) for k, p in enumerate(PAYLOADS, 1)}),
     "load_to_stream_recs": (("uid",), {(1,), (3,)}),
+    "stream_recommendations": (("uid",), {(1,), (3,)}),
 }
 
 
