@@ -29,6 +29,7 @@ CASES = {
     "rating_log_forwarding": (("log_id", "payload"), {(k, p) for k, p in enumerate(PAYLOADS, 1)}),
     "load_to_stream_recs": (("uid",), {(1,), (3,)}),
     "stream_recommendations": (("uid",), {(1,), (3,)}),
+    "stream_recommendations_arrival_order": (("uid",), {(1,), (3,)}),
 }
 
 
