@@ -30,6 +30,7 @@ CASES = {
     "load_to_stream_recs": (("uid",), {(1,), (3,)}),
     "stream_recommendations": (("uid",), {(1,), (3,)}),
     "stream_recommendations_arrival_order": (("uid",), {(1,), (3,)}),
+    "stream_user_history": (("uid", "pos", "mid"), {(1, 1, 20), (1, 2, 10), (3, 1, 20)}),
 }
 
 
