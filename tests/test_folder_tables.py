@@ -31,6 +31,7 @@ CASES = {
     "stream_recommendations": (("uid",), {(1,), (3,)}),
     "stream_recommendations_arrival_order": (("uid",), {(1,), (3,)}),
     "stream_user_history": (("uid", "pos", "mid"), {(1, 1, 20), (1, 2, 10), (3, 1, 20)}),
+    "stream_seen_pairs": (("uid", "mid", "source"), {(1, 10, "stored"), (2, 11, "stored"), (1, 20, "stream"), (3, 20, "stream")}),
 }
 
 
