@@ -1,6 +1,7 @@
 """Learned-factor jobs: no fixed values, so check shapes, invariants and fit quality."""
 
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,3 +97,28 @@ def test_als_tuning_grid(spark, tiny_dir):
     by = {(r.rank, r.reg_param): r.rmse for r in rows}
     for rank in (30, 40, 50, 60, 70):
         assert math.isfinite(by[(rank, 1.0)]) and by[(rank, 0.01)] < by[(rank, 1.0)]
+
+
+def _shuffled_bytes(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(k).length() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_"))
+
+
+def test_training_keeps_the_shuffled_vectors_of_no_earlier_pass(spark):
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(4000) for m in range(u % 7, 40, 7)]
+    data = fz.training_input(spark.createDataFrame(rows, "uid long, mid long, score double"))[0].persist()
+    data.count()
+    start = _shuffled_bytes(spark)
+    fz.als(40, 6, 0.1).fit(data)
+    vectors = 4000 * 40 * 4
+    time.sleep(2)  # files are deleted in the background
+    assert _shuffled_bytes(spark) - start < vectors
+
+
+def test_error_of_a_model_is_the_same_in_several_waves(spark, monkeypatch):
+    vectors = lambda n: spark.createDataFrame([(k, [1.0, float(k)]) for k in range(n)], "id long, vec array<double>")
+    scores = spark.createDataFrame([(u, m, 3.0) for u in range(4) for m in range(9)], "uid long, mid long, score double")
+    expected = math.sqrt(sum((3 - 1 - u * m) ** 2 for u in range(4) for m in range(8)) / 32)
+    for size in (1 << 20, 60):
+        monkeypatch.setattr(fz.blocked, "BROADCAST_BYTES", size)
+        assert math.isclose(fz.model_error(scores, vectors(4), vectors(8), 2), expected)
