@@ -14,9 +14,10 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.running import with_total_before
 from reelrank.session import run_dir, ship_with_tasks, table_path
 from reelrank.sources.store import write_and_read
 
@@ -45,8 +46,7 @@ FEATURES = ("length", "digits", "letters", "dots", "blanks", "dashes", "brackets
             "distinct", "letter_before", "letter_after", "symbol_before", "symbol_after", "words_before")
 SPAN = "struct<kind: int, start: bigint, end: bigint>"
 PROPOSAL = "struct<kind: int, start: bigint, end: bigint, strict: boolean, named: boolean, x: array<double>>"
-#: At most so many proposals are fitted, equally many of each kind; a fifth of them calibrates the threshold.
-SAMPLE = 20_000
+#: Least share of positives among the held-out proposals that the threshold lets through.
 PRECISION = 0.95
 
 
@@ -100,11 +100,20 @@ def scan(texts: pa.Array) -> pa.Array:
         [*span, ("strict", pa.bool_()), ("named", pa.bool_()), ("x", pa.list_(pa.float64()))])))]))
 
 
-def select_proposals(proposals: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
+def precise_threshold(scored: DataFrame, precision: float) -> float | None:
+    """The lowest ``p`` at which at least ``precision`` of the rows ``label, p`` from there up are positive, if there is one."""
+    unit = 1_000_000
+    surplus = (F.sum("label") * unit).cast("long") - F.count(F.lit(1)) * round(precision * unit)
+    scores = with_total_before(scored.groupBy("p").agg(surplus.alias("surplus")), "surplus", [F.desc("p")])
+    return scores.where(F.col("before") + F.col("surplus") >= 0).agg(F.min("p")).first()[0]
+
+
+def select_proposals(proposals: DataFrame, precision: float = PRECISION) -> DataFrame:
     """The proposals outside strict matches that the trees select.
 
-    The threshold is the lowest score at which at least ``precision`` of the held-out proposals above it are
-    positive. If the sample lacks positive or negative examples, or no score is that precise, none is selected.
+    Four fifths of all labelled proposals are fitted. The threshold is the lowest score at which at least ``precision`` of
+    the other fifth above it are positive. Without positive or negative examples, or if no score is that precise, none
+    is selected.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -112,19 +121,13 @@ def select_proposals(proposals: DataFrame, sample: int = SAMPLE, precision: floa
     rows = proposals.withColumn("features", array_to_vector(F.concat(F.array(F.col("kind").cast("double")), "x")))
     code = (F.col("kind") == ADDED.index("secret")) & (F.col("x")[FEATURES.index("digits")] > 0)
     label = F.when(F.col("strict") | F.col("named"), 1.0).when(~code, 0.0)
-    labelled = proposals.select("kind", "x", label.alias("label"), F.xxhash64("x", "start", "row").alias("h")).dropna(subset="label")
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("h", "x"))
-    known = write_and_read(labelled.withColumn("place", place).where(F.col("place") <= sample // len(ADDED)).drop("place"),
-                           run_dir(proposals.sparkSession, "span-sample"))
-    known = known.withColumn("features", array_to_vector(F.concat(F.array(F.col("kind").cast("double")), "x")))
-    fifth = F.pmod("h", F.lit(5)) == 0
+    known = rows.withColumn("label", label).dropna(subset="label")
+    fifth = F.pmod(F.xxhash64("x", "start", "row"), F.lit(5)) == 0
     if known.where(~fifth).select("label").distinct().count() < 2:
         return rows.where("false").drop("features").withColumn("p", F.lit(0.0))
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(known.where(~fifth).select("label", "features"))
     score = vector_to_array("probability")[1]
-    order = Window.orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    threshold = (model.transform(known.where(fifth)).select("label", score.alias("p"))
-                 .withColumn("right", F.avg("label").over(order)).where(F.col("right") >= precision).agg(F.min("p")).first()[0])
+    threshold = precise_threshold(model.transform(known.where(fifth)).select("label", score.alias("p")), precision)
     if threshold is None:
         return rows.where("false").drop("features").withColumn("p", F.lit(0.0))
     return model.transform(rows.where("not strict")).where(score >= max(threshold, 0.5)).withColumn("p", score).select(

@@ -215,6 +215,26 @@ def test_secrets_are_found_with_and_without_a_name(spark):
     assert not any(spans for k, spans in got.items() if k >= 2000)
 
 
+def test_look_alikes_are_learned_from_every_proposal(spark, monkeypatch):
+    from pyspark.ml.classification import GBTClassifier
+
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    x = F.array(*[(F.col("row") % (k + 2)).cast("double") for k in range(len(personal_data.FEATURES))])
+    found = spark.range(12_000).select(F.col("id").alias("row"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("start"),
+                                       F.lit(9).cast("long").alias("end"), (F.col("id") % 3 == 0).alias("strict"), F.lit(False).alias("named"))
+    personal_data.select_proposals(found.withColumn("x", x)).count()
+    assert 9_300 < fitted[0] < 9_900
+
+
+def test_threshold_is_the_lowest_precise_score(spark):
+    rows = [(float((k * 7) % 11 > p), p / 20) for p in range(20) for k in range(5)] + [(1.0, 0.9)] * 30
+    right = lambda p: [label for label, q in rows if q >= p]
+    for precision in (0.5, 0.8, 1.0):
+        expected = min((p for _, p in rows if sum(right(p)) >= precision * len(right(p))), default=None)
+        assert personal_data.precise_threshold(spark.createDataFrame(rows, "label double, p double"), precision) == expected
+
+
 def test_look_alikes_apart_from_those_kept_stay(spark, monkeypatch):
     chain = spark.createDataFrame([(3, 0, 10, 0.9), (3, 8, 20, 0.8), (2, 18, 30, 0.7), (3, 29, 33, 0.7)],
                                   "kind int, start bigint, end bigint, p double")
