@@ -61,3 +61,9 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> int:
             else:
                 assert a == b, (g, w)
     return len(got)
+
+
+def shuffled_bytes(spark) -> int:
+    """Size of the shuffle files that the local session keeps."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(k).length() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import factorization as fz
 from reelrank.plans import offline as op
 from reelrank.sources.tables import read_table
+from tests.oracle import shuffled_bytes
 
 
 def _with_vectors(ratings, factors):
@@ -99,20 +100,15 @@ def test_als_tuning_grid(spark, tiny_dir):
         assert math.isfinite(by[(rank, 1.0)]) and by[(rank, 0.01)] < by[(rank, 1.0)]
 
 
-def _shuffled_bytes(spark):
-    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    return sum(files.apply(k).length() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_"))
-
-
 def test_training_keeps_the_shuffled_vectors_of_no_earlier_pass(spark):
     rows = [(u, m, float(1 + (u * m) % 5)) for u in range(4000) for m in range(u % 7, 40, 7)]
     data = fz.training_input(spark.createDataFrame(rows, "uid long, mid long, score double"))[0].persist()
     data.count()
-    start = _shuffled_bytes(spark)
+    start = shuffled_bytes(spark)
     fz.als(40, 6, 0.1).fit(data)
     vectors = 4000 * 40 * 4
     time.sleep(2)  # files are deleted in the background
-    assert _shuffled_bytes(spark) - start < vectors
+    assert shuffled_bytes(spark) - start < vectors
 
 
 def test_error_of_a_model_is_the_same_in_several_waves(spark, monkeypatch):
