@@ -1,5 +1,6 @@
 import pytest
 
+from reelrank.operators import stats
 from reelrank.plans import statistics as st
 from tests.oracle import assert_same, duck
 
@@ -66,3 +67,14 @@ def test_month_is_independent_of_session_zone(spark, small_dir):
         assert [r[0] for r in df.select(year_month("t")).collect()] == [200912, 197001, 196912]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_genre_raters_with_more_labels_than_bits(spark, monkeypatch):
+    monkeypatch.setattr(stats, "LABEL_BITS", 2)
+    ratings = spark.createDataFrame([(1, 1, 0), (1, 2, 0), (1, 2, 0), (2, 2, 0), (None, 3, 0), (3, 9, 0)], "uid long, mid long, timestamp long")
+    movies = spark.createDataFrame([(1, "Drama"), (2, "drama|War"), (3, "Crime"), (4, None)], "mid long, genres string")
+    labels = ("Drama", "War", "Crime", "Drama")
+    assert {tuple(r) for r in stats.genre_monthly_trend(ratings, movies, labels).select("genre", "ratings", "raters").collect()} == {
+        ("Drama", 4, 2), ("War", 3, 2), ("Crime", 1, 0)}
+    assert {tuple(r) for r in stats.genre_rating_counts(ratings, movies, labels[:3]).collect()} == {
+        ("Drama", 2, 4, 2), ("War", 1, 3, 2), ("Crime", 1, 1, 0)}
