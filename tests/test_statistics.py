@@ -69,6 +69,13 @@ def test_month_is_independent_of_session_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_grouping_by_user_takes_more_tasks_for_more_ratings(spark, monkeypatch):
+    monkeypatch.setattr(stats, "PART_ROWS", 10)
+    ratings = spark.createDataFrame([(k % 40, k % 7, 3.0, k * 10_000_000) for k in range(300)], "uid long, mid long, score double, timestamp long")
+    assert stats.by_user(ratings).rdd.getNumPartitions() == 30
+    assert stats.user_activity_months(ratings).rdd.getNumPartitions() == 30
+
+
 def test_genre_raters_with_more_labels_than_bits(spark, monkeypatch):
     monkeypatch.setattr(stats, "LABEL_BITS", 2)
     ratings = spark.createDataFrame([(1, 1, 0), (1, 2, 0), (1, 2, 0), (2, 2, 0), (None, 3, 0), (3, 9, 0)], "uid long, mid long, timestamp long")
