@@ -118,3 +118,9 @@ def test_error_of_a_model_is_the_same_in_several_waves(spark, monkeypatch):
     for size in (1 << 20, 60):
         monkeypatch.setattr(fz.blocked, "BROADCAST_BYTES", size)
         assert math.isclose(fz.model_error(scores, vectors(4), vectors(8), 2), expected)
+
+
+def test_more_ratings_are_trained_in_more_blocks(spark):
+    assert fz.als(5, 1, 0.1).getNumUserBlocks() == 10
+    model = fz.als(5, 1, 0.1, ratings=30 * fz.BLOCK_RATINGS)
+    assert (model.getNumUserBlocks(), model.getNumItemBlocks()) == (30, 30)
