@@ -90,3 +90,20 @@ def test_signatures_keep_recall_as_the_catalog_grows(items):
     sides = lambda v: np.einsum("tbr,...r->...tb", planes, v) > 0
     met = (sides(vectors[best]) == sides(users)[:, None]).all(axis=-1).any(axis=-1)
     assert met.mean() >= 0.9
+
+
+def test_neighbour_lists_are_made_without_shuffling_pairs(spark, monkeypatch):
+    import numpy as np
+
+    from reelrank.operators import blocked
+    from reelrank.operators import factorization as fz
+    from tests.oracle import shuffled_bytes
+    vectors = np.random.default_rng(6).normal(size=(1500, 3)).tolist()
+    items = spark.createDataFrame(list(enumerate(vectors)), "id long, vec array<double>").persist()
+    items.count()
+    lists = lambda: sorted((r.mid, [tuple(x) for x in r.recs]) for r in fz.similar_lists(items, 0.1, 3).collect())
+    start = shuffled_bytes(spark)
+    found = lists()
+    assert sum(len(recs) for _, recs in found) > 500_000 and shuffled_bytes(spark) - start < 500_000
+    monkeypatch.setattr(blocked, "BROADCAST_BYTES", 0)  # too many to broadcast: the lists are the same
+    assert lists() == found
