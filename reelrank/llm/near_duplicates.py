@@ -40,6 +40,8 @@ PERCENT = 80
 BROADCAST_IDS = 1_000_000
 #: Frequencies steer only the order of shingles, so the driver hands out the most frequent ones: 8 MB.
 FREQUENT = 500_000
+#: Shingles that a task counts at a time, and those in a range of hashes: with more of them, Python workers keep more memory.
+RUN_SHINGLES, RANGE_SHINGLES = 1 << 19, 1 << 20
 #: Sets are incompressible and long: small row groups without a dictionary keep little of them in a writer's memory.
 SMALL_FILES = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
 #: Sets above this size always use inverted lists.
@@ -195,7 +197,7 @@ def _frequent_shingles(docs: DataFrame, classes: DataFrame, size: int) -> tuple[
     the number of hash ranges grows with the corpus, so each range fits in a task.
     """
     total = classes.agg(F.sum("n")).first()[0] or 0
-    shift = 32 - max(4, math.ceil(math.log2(max(total, 1) / (1 << 21)) if total else 0))
+    shift = 32 - max(4, math.ceil(math.log2(max(total, 1) / RANGE_SHINGLES) if total else 0))
 
     def runs(held: list[np.ndarray]) -> pa.RecordBatch:
         tokens, counts = np.unique(np.concatenate(held) >> np.uint64(shift), return_counts=True)
@@ -212,7 +214,7 @@ def _frequent_shingles(docs: DataFrame, classes: DataFrame, size: int) -> tuple[
             for s in _sets(batch, size):
                 held.append(s)
                 n += len(s)
-                if n >= 1 << 20:
+                if n >= RUN_SHINGLES:
                     yield runs(held)
                     held, n = [], 0
         if n:
