@@ -1,5 +1,6 @@
 import pytest
 
+from reelrank.operators import realtime as rt
 from reelrank.plans import realtime as rp
 from reelrank.plans import streams as sp
 from tests.oracle import assert_same, duck
@@ -27,3 +28,13 @@ def test_matches_reference_sql(spark, small_dir, name, query, sql):
 def test_odd_rows(spark, data_root, name, query, sql):
     odd = f"{data_root}/odd"
     assert_same(query(spark, odd), duck(odd), sql)
+
+
+def test_neighbour_lists_are_shuffled_whole(spark):
+    sims = spark.createDataFrame([(1, [(2, 0.9), (3, 0.7), (2, 0.8)]), (2, [(1, 0.9)])],
+                                 "mid long, recs array<struct<mid: long, r: double>>")
+    for table, rows in ((rt.neighbour_lists(sims), 2), (rt.similarity_lookup(sims), 3)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.index("Exchange hashpartitioning") > plan.index("Generate explode")
+        assert table.count() == rows
